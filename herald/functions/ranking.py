@@ -62,24 +62,24 @@ def rank_within(
     )
     by_group = [F.col(g) for g in group_cols]
     counts = local.groupBy(*group_cols, _PART).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(_LOCAL).alias("__first")
+        F.count(F.lit(1)).alias("__rk_n"), F.min(_LOCAL).alias("__rk_first")
     )
     running = Window.partitionBy(*by_group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *group_cols,
         _PART,
-        "__first",
-        F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__before"),
+        "__rk_first",
+        F.coalesce(F.sum("__rk_n").over(running), F.lit(0)).alias("__rk_before"),
     )
     offsets = offsets.select(*[F.col(c).alias(f"__o_{c}") for c in offsets.columns])
     cond = F.col(_PART) == F.col(f"__o_{_PART}")
     for g in group_cols:
         cond = cond & F.col(g).eqNullSafe(F.col(f"__o_{g}"))
     ranked = local.join(F.broadcast(offsets), on=cond, how="inner")
-    ranked = ranked.select(*local.columns, F.col("__o___first").alias("__first"), F.col("__o___before").alias("__before"))
+    ranked = ranked.select(*local.columns, F.col("__o___rk_first").alias("__rk_first"), F.col("__o___rk_before").alias("__rk_before"))
     return ranked.withColumn(
-        rank_col, (F.col("__before") + F.col(_LOCAL) - F.col("__first") + 1).cast("bigint")
-    ).drop(_PART, _LOCAL, "__first", "__before")
+        rank_col, (F.col("__rk_before") + F.col(_LOCAL) - F.col("__rk_first") + 1).cast("bigint")
+    ).drop(_PART, _LOCAL, "__rk_first", "__rk_before")
 
 
 def assign_new_ids(
