@@ -50,6 +50,38 @@ class Catalog:
         return self.with_version(name, self.paths(name) + [path])
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def read_stream_typed(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None):
+    """A streaming read of Parquet files with an explicit schema.
+
+    A folder is watched for new files. A single file is read through its
+    folder with a name filter, so that one-file tables can be replayed as a
+    stream too.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    folder, name = os.path.split(path)
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def read_typed(spark: SparkSession, paths: list[str] | str, schema: StructType) -> DataFrame:
     """Read Parquet with an explicit schema; a type that disagrees fails the read."""
     if isinstance(paths, str):
