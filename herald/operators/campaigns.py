@@ -89,14 +89,15 @@ def campaign_overview(
     counters = status_counters(distinct_messages(page_messages, ["id", "campaign_id", "status"]))
     meta = page_metadata(campaigns, channel, status, page, page_size)
     # One scalar subquery carries the four metadata values to every page row.
-    m = meta.select(F.struct(*meta.columns)).scalar()
-    result = with_zero_counters(paged, counters)
+    result = with_zero_counters(paged, counters).withColumn(
+        "__meta", meta.select(F.struct(*meta.columns)).scalar()
+    )
     return result.select(
         "position",
         *CAMPAIGN_COLUMNS,
         "total",
         *COUNTER_STATUSES,
-        *[m[c].alias(c) for c in meta.columns],
+        *[F.col(f"__meta.{c}").alias(c) for c in meta.columns],
     )
 
 

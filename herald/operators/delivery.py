@@ -23,8 +23,8 @@ from herald.sources.schemas import MAX_ATTEMPTS, MESSAGE_COLUMNS
 
 
 def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """Attempts with replayed copies removed (copies share ``attempt_seq``)."""
-    return attempts.dropDuplicates(["attempt_seq"])
+    """Attempts with replayed copies removed (rows sharing ``attempt_seq`` are exact copies)."""
+    return attempts.distinct()
 
 
 def allowed_attempts(retry_count: Column) -> Column:
@@ -160,7 +160,9 @@ def apply_status_updates(updates: DataFrame, messages: DataFrame) -> DataFrame:
     status; ``updated_at`` takes the last update's time. One partial
     aggregate per message, so a message with a long log costs one row per task.
     """
-    u = updates.dropDuplicates(["seq"])
+    # Rows sharing ``seq`` are exact copies.
+    u = updates.select("outbound_message_id", "seq", "updated_at", "status", "last_error",
+                       "provider_message_id").distinct()
     last = F.max_by(F.struct("status", "last_error", "provider_message_id", "updated_at"), "seq")
     changes = u.groupBy(F.col("outbound_message_id").alias("id")).agg(
         last.alias("__last"),

@@ -15,14 +15,16 @@ COUNTER_STATUSES = ("pending", "sending", "sent", "failed")
 def distinct_messages(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per message id.
 
-    Rows that repeat an id are exact copies, so any one of them stands for the
-    message. Select the needed columns first so the de-duplicating shuffle
-    carries only those.
+    Rows that repeat an id are exact copies, so removing duplicate rows of the
+    projected columns leaves one row per id. That is a hash aggregate with
+    map-side combining (``dropDuplicates(["id"])`` would plan a sort-based
+    aggregate to pick a "first" row). Select the needed columns first so the
+    shuffle carries only those.
     """
     cols = list(columns) if columns else MESSAGE_COLUMNS
     if "id" not in cols:
         cols = ["id", *cols]
-    return messages.select(*cols).dropDuplicates(["id"])
+    return messages.select(*cols).distinct()
 
 
 def status_counters(messages: DataFrame, key: str = "campaign_id") -> DataFrame:
