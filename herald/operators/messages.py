@@ -16,15 +16,16 @@ def distinct_messages(messages: DataFrame, columns: Sequence[str] | None = None)
     """One row per message id.
 
     Rows that repeat an id are exact copies, so removing duplicate rows of the
-    projected columns leaves one row per id. That is a hash aggregate with
-    map-side combining (``dropDuplicates(["id"])`` would plan a sort-based
-    aggregate to pick a "first" row). Select the needed columns first so the
-    shuffle carries only those.
+    projected columns leaves one row per id: a hash aggregate, where
+    ``dropDuplicates(["id"])`` would plan a sort-based one. The rows are
+    hash-partitioned by ``id`` first, which the de-duplication accepts as is,
+    so later joins and aggregates on ``id`` need no further shuffle. Select the
+    needed columns first so the shuffle carries only those.
     """
     cols = list(columns) if columns else MESSAGE_COLUMNS
     if "id" not in cols:
         cols = ["id", *cols]
-    return messages.select(*cols).distinct()
+    return messages.select(*cols).repartition("id").distinct()
 
 
 def status_counters(messages: DataFrame, key: str = "campaign_id") -> DataFrame:
