@@ -199,3 +199,58 @@ def approx_reach_by_channel(messages: DataFrame, campaigns: DataFrame) -> DataFr
         .groupBy("channel")
         .agg(F.approx_count_distinct("customer_id", rsd=REACH_RSD).alias("reach"))
     )
+
+
+def duplicate_deliveries(attempts: DataFrame) -> DataFrame:
+    """Messages that the log shows delivered more than once (several successful attempts).
+
+    Delivery is at-least-once, so a lost acknowledgement can send a message
+    twice; this lists the messages that were, with the first and last time.
+    """
+    ok = attempts.where(F.col("ok")).select("outbound_message_id", "attempt_seq", "attempted_at").distinct()
+    return (
+        ok.groupBy("outbound_message_id")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("attempted_at").alias("first_delivered_at"),
+            F.max("attempted_at").alias("last_delivered_at"),
+        )
+        .where(F.col("deliveries") >= 2)
+    )
+
+
+def campaign_delivery_funnel(messages: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per campaign: messages, how many were attempted and delivered, attempts made and failed.
+
+    Attempts are reduced to one row per message (partial aggregation) before
+    they meet the message table, so a message with a long log costs little.
+    """
+    per_message = attempts.select("outbound_message_id", "attempt_seq", "ok").distinct().groupBy(
+        F.col("outbound_message_id").alias("id")
+    ).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(~F.coalesce(F.col("ok"), F.lit(False))).alias("failed_attempts"),
+        F.bool_or(F.coalesce(F.col("ok"), F.lit(False))).alias("delivered"),
+    )
+    m = distinct_messages(messages, ["id", "campaign_id", "status"])
+    joined = m.join(per_message, "id", "left")
+    return joined.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("attempts").isNotNull()).alias("attempted"),
+        F.count_if(F.coalesce(F.col("delivered"), F.lit(False))).alias("delivered"),
+        F.count_if(F.col("status") == "sent").alias("stored_sent"),
+        F.coalesce(F.sum("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
+        F.coalesce(F.sum("failed_attempts"), F.lit(0)).cast("bigint").alias("failed_attempts"),
+    )
+
+
+def customer_daily_frequency(messages: DataFrame, max_per_day: int = 1) -> DataFrame:
+    """Customers sent more than ``max_per_day`` messages on one UTC day (a frequency-cap check)."""
+    m = distinct_messages(messages, ["id", "customer_id", "status", "sent_at"]).where(
+        (F.col("status") == "sent") & F.col("sent_at").isNotNull()
+    )
+    return (
+        m.groupBy("customer_id", F.to_date("sent_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > F.lit(max_per_day))
+    )

@@ -140,3 +140,19 @@ def approx_reach_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct customers reached per channel."""
     c = Catalog(spark, source_dir)
     return rops.approx_reach_by_channel(c.table("outbound_messages"), c.table("campaigns"))
+
+
+def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages delivered more than once according to the attempt log."""
+    return rops.duplicate_deliveries(Catalog(spark, source_dir).table("delivery_attempts"))
+
+
+def campaign_delivery_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per campaign: messages, attempted, delivered, stored as sent, attempts and failed attempts."""
+    c = Catalog(spark, source_dir)
+    return rops.campaign_delivery_funnel(c.table("outbound_messages"), c.table("delivery_attempts"))
+
+
+def customer_daily_frequency(spark: SparkSession, source_dir: str, max_per_day: int = 1) -> DataFrame:
+    """Customers sent more than ``max_per_day`` messages on one UTC day."""
+    return rops.customer_daily_frequency(Catalog(spark, source_dir).table("outbound_messages"), max_per_day)
