@@ -79,13 +79,15 @@ def campaign_overview(
 ) -> DataFrame:
     """A filtered page of campaigns with their message counters and the page metadata.
 
-    Only the page's messages are aggregated: the page (at most 100 ids) is
-    broadcast into a semi-join on the message scan before the de-duplicating
-    shuffle, so the work on messages is proportional to the page, not the table.
+    Only the page's messages are aggregated. The page's ids (at most 100, a
+    top-k over the campaign dimension) are fetched first and pushed into the
+    message scan as a literal ``IN`` filter, so Parquet statistics skip the row
+    groups of other campaigns and the de-duplicating shuffle carries only the
+    page's messages.
     """
     paged = page_campaigns(campaigns, channel, status, page, page_size)
-    page_ids = paged.select(F.col("id").alias("campaign_id"))
-    page_messages = messages.select("id", "campaign_id", "status").join(F.broadcast(page_ids), "campaign_id", "left_semi")
+    page_ids = [r["id"] for r in paged.select("id").collect()]
+    page_messages = messages.select("id", "campaign_id", "status").where(F.col("campaign_id").isin(page_ids))
     counters = status_counters(distinct_messages(page_messages, ["id", "campaign_id", "status"]))
     meta = page_metadata(campaigns, channel, status, page, page_size)
     # One scalar subquery carries the four metadata values to every page row.

@@ -95,13 +95,11 @@ def lookup_customers(preview_requests: DataFrame, customers: DataFrame) -> DataF
 
 
 def lookup_messages(delivery_attempts: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row per message id named by the attempts; only those messages are de-duplicated."""
     cols = [c for c in MESSAGE_COLUMNS if c != "id"]
+    named = delivery_attempts.select(F.col("outbound_message_id").alias("id")).distinct()
     return _lookup(
-        delivery_attempts.withColumnRenamed("outbound_message_id", "outbound_message_id"),
-        "outbound_message_id",
-        distinct_messages(messages),
-        "id",
-        cols,
+        delivery_attempts, "outbound_message_id", distinct_messages(messages.join(named, "id", "left_semi")), "id", cols
     )
 
 
