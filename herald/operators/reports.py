@@ -186,9 +186,10 @@ def approx_delivery_latency(messages: DataFrame, campaigns: DataFrame) -> DataFr
     )
 
 
-# Relative standard deviation of the HyperLogLog++ sketch: the promised 2%
-# bound is four standard deviations away.
-REACH_RSD = 0.005
+# HyperLogLog sketch size (2^16 buckets): about 0.4% standard error, so the
+# promised 2% bound lies five standard errors away. Small groups are counted
+# exactly by the sketch's list mode. The sketch merges before the shuffle.
+REACH_LG_CONFIG_K = 16
 
 
 def approx_reach_by_channel(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -197,7 +198,7 @@ def approx_reach_by_channel(messages: DataFrame, campaigns: DataFrame) -> DataFr
     return (
         _with_channel(sent, campaigns)
         .groupBy("channel")
-        .agg(F.approx_count_distinct("customer_id", rsd=REACH_RSD).alias("reach"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", REACH_LG_CONFIG_K)).alias("reach"))
     )
 
 
