@@ -26,25 +26,30 @@ class Catalog:
     ``root`` holds the first version of every table as ``<name>.parquet``.
     ``versions`` maps a table name to the full list of paths that make up a
     later version (for example the original file plus appended parts).
+    ``fmt`` and ``options`` choose another file format and pass reader options
+    through; Parquet is the default.
     """
 
-    def __init__(self, spark: SparkSession, root: str, versions: Mapping[str, list[str]] | None = None):
+    def __init__(self, spark: SparkSession, root: str, versions: Mapping[str, list[str]] | None = None,
+                 fmt: str = "parquet", options: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root
         self.versions = dict(versions or {})
+        self.fmt = fmt
+        self.options = dict(options or {})
 
     def paths(self, name: str) -> list[str]:
         if name in self.versions:
             return list(self.versions[name])
-        return [os.path.join(self.root, f"{name}.parquet")]
+        return [os.path.join(self.root, f"{name}.{self.fmt}")]
 
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
-        return read_typed(self.spark, self.paths(name), schema or TABLES[name])
+        return read_typed(self.spark, self.paths(name), schema or TABLES[name], self.fmt, self.options)
 
     def with_version(self, name: str, paths: Iterable[str]) -> "Catalog":
         versions = dict(self.versions)
         versions[name] = list(paths)
-        return Catalog(self.spark, self.root, versions)
+        return Catalog(self.spark, self.root, versions, self.fmt, self.options)
 
     def appended(self, name: str, path: str) -> "Catalog":
         return self.with_version(name, self.paths(name) + [path])
@@ -82,11 +87,20 @@ def read_stream_typed(spark: SparkSession, path: str, schema: StructType, max_fi
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def read_typed(spark: SparkSession, paths: list[str] | str, schema: StructType) -> DataFrame:
-    """Read Parquet with an explicit schema; a type that disagrees fails the read."""
+def read_typed(spark: SparkSession, paths: list[str] | str, schema: StructType, fmt: str = "parquet",
+               options: Mapping[str, str] | None = None) -> DataFrame:
+    """Read files with an explicit schema; a stored type that disagrees fails the read."""
     if isinstance(paths, str):
         paths = [paths]
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).format(fmt).options(**dict(options or {})).load(paths)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's folder for intermediate results: ``spark.checkpoint.dir``, else its warehouse folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_herald")
+    return base
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
@@ -95,11 +109,7 @@ def work_folder(spark: SparkSession, job: str) -> str:
     The folder comes from ``spark.checkpoint.dir`` so that every executor can
     reach it. A run never reuses another run's folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster, or pass out_dir")
+    base = shared_folder(spark)
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return os.path.join(base, "herald", f"{job}-{stamp}-{uuid.uuid4().hex[:8]}")
 
@@ -112,10 +122,7 @@ def pin(df: DataFrame) -> DataFrame:
     """
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        base = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        sc.setCheckpointDir(base)
+        sc.setCheckpointDir(os.path.join(shared_folder(df.sparkSession), "checkpoints"))
     return df.checkpoint(eager=True)
 
 
@@ -123,9 +130,9 @@ def output_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir if out_dir else work_folder(spark, job)
 
 
-def write_parquet(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new Parquet folder; refuses to replace an existing one."""
-    df.write.mode("errorifexists").parquet(path)
+def write_parquet(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as a new folder (Parquet unless ``fmt`` says otherwise); refuses to replace one."""
+    df.write.mode("errorifexists").format(fmt).save(path)
     return path
 
 
