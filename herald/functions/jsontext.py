@@ -1,7 +1,7 @@
-"""JSON text with the escaping of the service's encoder.
+"""JSON text escaped the way the campaign API writes it.
 
 ``to_json`` already escapes quotes, backslashes and control characters.
-The service's encoder differs in two ways, fixed up here: it writes the hex
+The API's encoding differs in two ways, fixed up here: it writes the hex
 digits of ``\\u00XX`` escapes in lower case, and it also escapes ``<``, ``>``,
 ``&``, U+2028 and U+2029. Structural JSON never contains those characters, so
 the fix-ups only touch string contents.
@@ -19,7 +19,7 @@ _ESCAPE_START = r"(?<!\\)((?:\\\\)*)\\u00"
 # only or have short forms such as \n).
 _UPPER_HEX_ESCAPES = ("0B", "0E", "0F", "1A", "1B", "1C", "1D", "1E", "1F")
 
-# Characters the service's encoder escapes although JSON does not require it.
+# Characters the API escapes although JSON does not require it (safe inside HTML).
 _EXTRA_ESCAPES = (("<", "\\u003c"), (">", "\\u003e"), ("&", "\\u0026"), (" ", "\\u2028"), (" ", "\\u2029"))
 
 

@@ -51,7 +51,7 @@ def is_blank(text: Column) -> Column:
 def like_contains_pattern(query: str) -> str:
     """A LIKE pattern matching values that contain ``query``.
 
-    ``%`` and ``_`` in the query stay wildcards, as in the original search;
+    ``%`` and ``_`` in the query stay wildcards, as in SQL LIKE;
     a backslash is taken literally, so it is escaped for Spark's LIKE.
     """
     return "%" + query.replace("\\", "\\\\") + "%"

@@ -1,4 +1,4 @@
-"""JSON exports in the shapes of the service's list responses."""
+"""JSON exports in the shapes of the campaign API's list responses."""
 
 from __future__ import annotations
 

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from herald.operators import customers as cu
 from herald.sources.tables import Catalog
 
-# A product offered in every data set this library ships tests for; callers
-# pass their own.
+# The product the report looks for unless the caller names another.
 DEFAULT_PRODUCT = "Ir Tea"
 
 

@@ -1,4 +1,4 @@
-"""Export jobs: JSON lines in the service's response shapes."""
+"""Export jobs: JSON lines in the shapes of the campaign API's list responses."""
 
 from __future__ import annotations
 

@@ -23,8 +23,8 @@ T0 = dt.datetime(2024, 1, 5, 10, 0, 0)
 AS_OF = dt.datetime(2024, 2, 1)
 
 
-def service_encoding(obj) -> str:
-    """JSON as the service's encoder writes it."""
+def api_encoding(obj) -> str:
+    """JSON as the campaign API writes it."""
     text = json.dumps(obj, ensure_ascii=False, separators=(",", ":"))
     for char, esc in (("<", "\\u003c"), (">", "\\u003e"), ("&", "\\u0026"), (" ", "\\u2028"), (" ", "\\u2029")):
         text = text.replace(char, esc)
@@ -38,7 +38,7 @@ def rfc3339_nano(t: dt.datetime) -> str:
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
-def test_customer_export_matches_the_service_encoding(spark, size):
+def test_customer_export_matches_the_api_encoding(spark, size):
     source = data_dir(size)
     got = {r["id"]: r["json"] for r in ex.export_customers_json(Catalog(spark, source).table("customers")).collect()}
     rows = duck(source).sql("SELECT * FROM customers").fetchall()
@@ -49,10 +49,10 @@ def test_customer_export_matches_the_service_encoding(spark, size):
         if product is not None:
             obj["prefered_product"] = product
         obj["created_at"] = created.strftime("%Y-%m-%dT%H:%M:%SZ")
-        assert got[id_] == service_encoding(obj)
+        assert got[id_] == api_encoding(obj)
 
 
-def test_campaign_export_matches_the_service_encoding(spark):
+def test_campaign_export_matches_the_api_encoding(spark):
     source = data_dir("odd")
     c = Catalog(spark, source)
     got = {r["id"]: r["json"] for r in ex.export_campaigns_json(c.table("campaigns"), c.table("outbound_messages")).collect()}
@@ -69,10 +69,10 @@ def test_campaign_export_matches_the_service_encoding(spark):
             "scheduled_at": rfc3339_nano(scheduled) if scheduled else None, "created_at": rfc3339_nano(created),
             "stats": dict(zip(("total", "pending", "sending", "sent", "failed"), counts)),
         }
-        assert got[id_] == service_encoding(obj)
+        assert got[id_] == api_encoding(obj)
 
 
-def test_export_escapes_like_the_service(spark):
+def test_export_escapes_like_the_api(spark):
     row = (1, "+1<2>&3", "a b c", "tab\there\x0bv\x1fx\\u000B", None, "", T0)
     got = ex.export_customers_json(spark.createDataFrame([row], CUSTOMERS)).first()["json"]
     assert got == (
