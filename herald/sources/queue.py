@@ -45,14 +45,21 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     return fast.unionByName(slow)
 
 
-def with_reject_reason(decoded: DataFrame, messages: DataFrame) -> DataFrame:
+def with_reject_reason(decoded: DataFrame, messages: DataFrame, payloads: DataFrame) -> DataFrame:
     """Adds ``reject_reason``: ``malformed``, ``not_found`` (no message has the id; 0 never does) or NULL.
 
-    Only the message ids named by the payloads are looked up: the message ids
-    are semi-joined to the payloads before they are de-duplicated.
+    Only message ids that could be named are looked up: every integer in the
+    raw payload texts (a superset of the decoded ids, found in the JVM) is
+    semi-joined to the message ids before they are de-duplicated. Taking the
+    candidates from the raw text keeps the decoded rows from being computed
+    twice.
     """
-    ids = decoded.select(F.col("outbound_message_id").alias("id")).where("id IS NOT NULL AND id <> 0")
-    found = messages.select("id").join(ids, "id", "left_semi").distinct().withColumnRenamed("id", "__found")
+    numbers = payloads.select(F.explode(F.regexp_extract_all("value", F.lit(r"-?[0-9]+"), 0)).alias("__n"))
+    candidates = numbers.select(F.col("__n").try_cast("bigint").alias("id")).where("id IS NOT NULL AND id <> 0")
+    found = (
+        messages.select("id").join(candidates.distinct(), "id", "left_semi").distinct()
+        .withColumnRenamed("id", "__found")
+    )
     joined = decoded.join(found, F.col("outbound_message_id") == F.col("__found"), "left")
     reason = F.when(F.col("malformed"), F.lit("malformed")).when(F.col("__found").isNull(), F.lit("not_found"))
     return joined.withColumn("reject_reason", reason).drop("__found")

@@ -29,7 +29,7 @@ REJECTED = "seq bigint, value string, outbound_message_id bigint, reject_reason
 
 
 def decode_batch(batch: DataFrame, messages: DataFrame) -> DataFrame:
-    return with_reject_reason(decode_payloads(batch), messages)
+    return with_reject_reason(decode_payloads(batch), messages, batch)
 
 
 def personalize_accepted(accepted: DataFrame, messages: DataFrame, customers: DataFrame,

@@ -261,7 +261,7 @@ def test_payload_decoding(spark, text, malformed, value):
     assert decode_object(text, PAYLOAD_FIELDS, whole=True)[0] is malformed
     df = spark.createDataFrame([(1, T0, text)], "seq bigint, enqueued_at timestamp_ntz, value string")
     messages = spark.createDataFrame([message(5, 1, 1), message(6, 1, 1), message(7, 1, 1)], MESSAGES)
-    r = with_reject_reason(decode_payloads(df), messages).first()
+    r = with_reject_reason(decode_payloads(df), messages, df).first()
     assert r["malformed"] is malformed
     assert r["outbound_message_id"] == value
     if not malformed:

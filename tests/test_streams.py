@@ -89,7 +89,8 @@ def test_decode_queue_resumes_and_matches_row_by_row(spark, tmp_path, size):
 def test_personalize_stream_renders_accepted_payloads(spark, tmp_path):
     source = data_dir("odd")
     df = streams.stream_personalize(spark, source, out_dir=str(tmp_path / "out"))
-    accepted = {s for s, (_, reason) in expected_decoding(source).items() if reason is None}
+    expected = expected_decoding(source)
+    accepted = {s for s, (_, reason) in expected.items() if reason is None}
     rows = df.collect()
     assert {r["seq"] for r in rows} <= accepted
     assert len(rows) == len({r["seq"] for r in rows})
@@ -103,4 +104,4 @@ def test_personalize_stream_renders_accepted_payloads(spark, tmp_path):
     ).fetchall())
     for r in rows:
         assert rendered[r["outbound_message_id"]] == r["rendered_message"]
-    assert {r["seq"] for r in rows} == {s for s in accepted if expected_decoding(source)[s][0] in rendered}
+    assert {r["seq"] for r in rows} == {s for s in accepted if expected[s][0] in rendered}
