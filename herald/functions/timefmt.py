@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,18 @@ from pyspark.sql import functions as F
 RFC3339 = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zoneless timestamp literal with exactly the wall time of ``value``.
+
+    Built from text, so neither the Python process's zone nor the session
+    zone can shift it (a plain ``lit`` of a naive datetime is a zoned value).
+    An aware datetime is first converted to UTC.
+    """
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def parse_rfc3339_utc(text: Column) -> Column:
     """The UTC wall time of an RFC 3339 string, as a zoneless timestamp; NULL if invalid.
 

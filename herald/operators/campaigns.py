@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herald.functions.text import no_filter
+from herald.functions.timefmt import ntz_literal
 from herald.operators.messages import COUNTER_STATUSES, distinct_messages, status_counters, with_zero_counters
 from herald.sources.schemas import CAMPAIGN_COLUMNS
 
@@ -139,7 +140,7 @@ def campaign_count(campaigns: DataFrame, channel=None, status=None) -> DataFrame
 
 def is_due(as_of: dt.datetime) -> Column:
     """Scheduled and come due; a time equal to ``as_of`` counts as due."""
-    return (F.col("status") == "scheduled") & F.coalesce(F.col("scheduled_at") <= F.lit(as_of), F.lit(False))
+    return (F.col("status") == "scheduled") & F.coalesce(F.col("scheduled_at") <= ntz_literal(as_of), F.lit(False))
 
 
 def promote_due(campaigns: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -182,7 +183,7 @@ def apply_campaign_status(campaigns: DataFrame, requests: DataFrame, as_of: dt.d
     latest = requests.groupBy("id").agg(F.max_by("status", "seq").alias("__new_status"))
     joined = campaigns.join(latest.withColumnRenamed("id", "__rid"), F.col("id") == F.col("__rid"), "left")
     changed = F.col("__rid").isNotNull()
-    due = F.coalesce(F.col("scheduled_at") <= F.lit(as_of), F.lit(False))
+    due = F.coalesce(F.col("scheduled_at") <= ntz_literal(as_of), F.lit(False))
     new_status = F.when(
         changed,
         F.when((F.col("__new_status") == "scheduled") & due, F.lit("sending")).otherwise(F.col("__new_status")),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from herald.functions.ranking import assign_new_ids
 from herald.functions.text import phone_is_well_formed
-from herald.functions.timefmt import parse_rfc3339_utc
+from herald.functions.timefmt import ntz_literal, parse_rfc3339_utc
 from herald.sources.intake import CAMPAIGN_BODY, CUSTOMER_BODY, decode_bodies, intake_of_kind
 from herald.sources.schemas import CHANNELS, MAX_TEXT_LENGTH
 
@@ -85,7 +85,7 @@ def ingest_campaigns(intake: DataFrame, campaigns: DataFrame, as_of: dt.datetime
     labelled = checked.withColumn("reject_reason", reason)
     out = _with_new_ids(labelled, campaigns)
     status = F.when(F.col("reject_reason").isNull(), F.when(
-        F.coalesce(F.col("__when") > F.lit(as_of), F.lit(False)), F.lit("scheduled")).otherwise(F.lit("draft")))
+        F.coalesce(F.col("__when") > ntz_literal(as_of), F.lit(False)), F.lit("scheduled")).otherwise(F.lit("draft")))
     return out.select(
         "intake_id", "id", "name", "channel", status.alias("status"), F.col("__when").alias("scheduled_at"),
         "base_template", F.col("received_at").alias("created_at"), "reject_reason",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herald.functions.ranking import rank_within
+from herald.functions.timefmt import ntz_literal
 from herald.operators.messages import distinct_messages
 from herald.sources.schemas import MAX_ATTEMPTS
 
@@ -103,7 +104,7 @@ def customer_message_history(messages: DataFrame) -> DataFrame:
 
 
 def send_job_backlog(send_jobs: DataFrame, as_of: dt.datetime) -> DataFrame:
-    due = send_jobs.where((F.col("status") == "pending") & (F.col("scheduled_for") <= F.lit(as_of)))
+    due = send_jobs.where((F.col("status") == "pending") & (F.col("scheduled_for") <= ntz_literal(as_of)))
     return due.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("n_jobs"),
         F.min("scheduled_for").alias("oldest_scheduled_for"),

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herald.functions.ranking import assign_new_ids, rank_within
+from herald.functions.timefmt import ntz_literal
 from herald.operators.campaigns import is_due
 from herald.operators.messages import distinct_messages
 from herald.sources.schemas import MESSAGE_COLUMNS
@@ -45,7 +46,7 @@ def pending_messages(messages: DataFrame, limit: int | None = None, offset: int
 def retry_candidates(messages: DataFrame, as_of: dt.datetime, max_retries: int = 3, limit: int | None = None,
                      offset: int = 0) -> DataFrame:
     """Failed messages under the retry limit, idle for more than five minutes (or never touched)."""
-    idle_before = F.lit(as_of) - F.expr(RETRY_IDLE)
+    idle_before = ntz_literal(as_of) - F.expr(RETRY_IDLE)
     m = distinct_messages(messages).where(
         (F.col("status") == "failed")
         & (F.col("retry_count") < F.lit(max_retries))
@@ -213,7 +214,7 @@ def fan_out_audience(campaigns: DataFrame, customers: DataFrame, messages: DataF
     targets = targets.join(F.broadcast(campaign), "campaign_id", "inner")
     have = messages.where(F.col("campaign_id") == F.lit(campaign_id)).select("customer_id")
     fresh = targets.join(have, "customer_id", "left_anti")
-    return new_message_rows(fresh, messages, ["customer_id"], F.lit(as_of).cast("timestamp_ntz"))
+    return new_message_rows(fresh, messages, ["customer_id"], ntz_literal(as_of))
 
 
 def send_campaigns(requests: DataFrame, campaigns: DataFrame, customers: DataFrame, messages: DataFrame,
@@ -228,7 +229,7 @@ def send_campaigns(requests: DataFrame, campaigns: DataFrame, customers: DataFra
     requests are judged independently and share out the new pairs.
     """
     c = check_requests(requests, campaigns, customers)
-    immediate = F.col("scheduled_at").isNull() | (F.col("scheduled_at") <= F.lit(as_of))
+    immediate = F.col("scheduled_at").isNull() | (F.col("scheduled_at") <= ntz_literal(as_of))
     could_accept = (
         ~F.col("is_empty") & F.col("campaign_found") & _status_allows_send(F.col("campaign_status"))
         & ~F.col("unknown_customer")

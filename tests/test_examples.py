@@ -266,3 +266,16 @@ def test_payload_decoding(spark, text, malformed, value):
     assert r["outbound_message_id"] == value
     if not malformed:
         assert r["reject_reason"] == (None if value in (5, 6, 7) else "not_found")
+
+
+def test_due_checks_do_not_depend_on_the_session_zone(spark):
+    rows = [campaign(1, status="scheduled", scheduled_at=AS_OF), campaign(2, status="scheduled", scheduled_at=AS_OF + dt.timedelta(seconds=1)),
+            campaign(3, status="scheduled", scheduled_at=AS_OF - dt.timedelta(hours=5))]
+    df = spark.createDataFrame(rows, CAMPAIGNS)
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            claimed, _ = cops.claim_due_campaigns(df, AS_OF)
+            assert sorted(r["id"] for r in claimed.collect()) == [1, 3]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
