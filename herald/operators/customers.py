@@ -104,9 +104,16 @@ def lookup_messages(delivery_attempts: DataFrame, messages: DataFrame) -> DataFr
 
 
 def lookup_customers_by_phone(customer_patches: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every customer holding each requested phone (exact raw string); misses give one NULL row."""
+    """Every customer holding each requested phone (exact raw string); misses give one NULL row.
+
+    Matches come from an inner join, which adaptive execution can split when
+    one phone is held by very many customers; misses come from an anti-join
+    against the distinct phones, which partial aggregation keeps small.
+    """
+    cols = ["id", "firstname", "lastname", "location", "prefered_product", "created_at"]
     keys = customer_patches.select("phone").where(F.col("phone").isNotNull()).distinct()
-    t = customers.select(F.col("phone").alias("__phone"), "id", "firstname", "lastname", "location",
-                         "prefered_product", "created_at")
-    joined = keys.join(t, F.col("phone") == F.col("__phone"), "left")
-    return joined.select("phone", "id", "firstname", "lastname", "location", "prefered_product", "created_at")
+    matches = keys.join(customers.select("phone", *cols), "phone", "inner")
+    misses = keys.join(customers.select("phone").distinct(), "phone", "left_anti").select(
+        "phone", *[F.lit(None).cast(customers.schema[c].dataType).alias(c) for c in cols]
+    )
+    return matches.unionByName(misses)

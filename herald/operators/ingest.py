@@ -50,7 +50,8 @@ def ingest_customers(intake: DataFrame, customers: DataFrame) -> DataFrame:
         .when(~F.coalesce(phone_is_well_formed(F.col("phone")), F.lit(False)), F.lit("invalid_phone"))
     )
     checked = decoded.withColumn("__early", early)
-    fresh = checked.where(F.col("__early").isNull()).join(customers.select("phone"), "phone", "left_anti")
+    taken = customers.select("phone").distinct()
+    fresh = checked.where(F.col("__early").isNull()).join(taken, "phone", "left_anti")
     firsts = fresh.groupBy("phone").agg(F.min("intake_id").alias("__first"))
     labelled = checked.join(firsts, "phone", "left").withColumn(
         "reject_reason",

@@ -190,5 +190,7 @@ def classify_messages(messages: DataFrame, campaigns: DataFrame, customers: Data
 
 
 def uncontacted_customers(customers: DataFrame, messages: DataFrame) -> DataFrame:
-    contacted = messages.select(F.col("customer_id").alias("id"))
+    """Customers no message names. Contacted ids are made distinct first (combined before the
+    shuffle), so a customer with very many messages costs one row per task."""
+    contacted = messages.select(F.col("customer_id").alias("id")).distinct()
     return customers.join(contacted, "id", "left_anti")

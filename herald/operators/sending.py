@@ -155,7 +155,7 @@ def _new_pairs(accepted: DataFrame, messages: DataFrame) -> DataFrame:
         F.min_by(F.struct("request_id", "requested_at", "base_template"), "request_id").alias("__r")
     )
     keys = ["campaign_id", "customer_id"]
-    existing = messages.select(*keys).join(first.select(*keys), keys, "left_semi")
+    existing = messages.select(*keys).join(first.select(*keys), keys, "left_semi").distinct()
     fresh = first.join(existing, keys, "left_anti")
     return fresh.select(
         *keys,
@@ -212,7 +212,7 @@ def fan_out_audience(campaigns: DataFrame, customers: DataFrame, messages: DataF
     # Campaign ids are unique, so the broadcast side holds at most one row.
     targets = chosen.select(F.col("id").alias("customer_id"), F.lit(campaign_id).cast("bigint").alias("campaign_id"))
     targets = targets.join(F.broadcast(campaign), "campaign_id", "inner")
-    have = messages.where(F.col("campaign_id") == F.lit(campaign_id)).select("customer_id")
+    have = messages.where(F.col("campaign_id") == F.lit(campaign_id)).select("customer_id").distinct()
     fresh = targets.join(have, "customer_id", "left_anti")
     return new_message_rows(fresh, messages, ["customer_id"], ntz_literal(as_of))
 
