@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herald.operators import quality as q
-from herald.sources.tables import Catalog, output_folder, write_and_read, typed_table_load as _typed_table_load
+from herald.sources.tables import Catalog, output_folder, typed_table_load as _typed_table_load
 
 
 def typed_table_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,16 +59,27 @@ def uncontacted_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return q.uncontacted_customers(c.table("customers"), c.table("outbound_messages"))
 
 
-def _split(labelled: DataFrame, columns: list[str], target: str, kept_name: str) -> DataFrame:
-    """Write kept rows and quarantined rows (with reason); report ``id, kept, reason`` from the written copies."""
-    kept = write_and_read(labelled.where(F.col("reason").isNull()).select(*columns), os.path.join(target, kept_name))
-    quarantine = write_and_read(
-        labelled.where(F.col("reason").isNotNull()).select(*columns, "reason"),
-        os.path.join(target, f"{kept_name}_quarantine"),
-    )
-    return kept.select("id", F.lit(True).alias("kept"), F.lit(None).cast("string").alias("reason")).unionByName(
-        quarantine.select("id", F.lit(False).alias("kept"), "reason")
-    )
+def _split(labelled: DataFrame, columns: list[str], target: str, table: str) -> DataFrame:
+    """Write every row once, partitioned by ``kept``; report ``id, kept, reason`` from the written rows.
+
+    ``<target>/<table>_split/kept=true`` is the clean table and
+    ``<target>/<table>_split/kept=false`` the quarantine with its reasons, so
+    the labelling runs once for both.
+    """
+    path = os.path.join(target, f"{table}_split")
+    (labelled.select(*columns, "reason", F.col("reason").isNull().alias("kept"))
+     .write.mode("errorifexists").partitionBy("kept").parquet(path))
+    return labelled.sparkSession.read.parquet(path).select("id", F.col("kept").cast("boolean"), "reason")
+
+
+def clean_table_path(out_dir: str, table: str) -> str:
+    """Where a clean split leaves the kept rows of ``table``."""
+    return os.path.join(out_dir, f"{table}_split", "kept=true")
+
+
+def quarantine_path(out_dir: str, table: str) -> str:
+    """Where a clean split leaves the rejected rows of ``table``, with ``reason``."""
+    return os.path.join(out_dir, f"{table}_split", "kept=false")
 
 
 def clean_customers(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -112,8 +112,9 @@ def test_clean_split_covers_the_input(spark, tmp_path, job, table):
     source = data_dir("odd")
     out = str(tmp_path / "out")
     report = job(spark, source, out_dir=out)
-    kept = spark.read.parquet(os.path.join(out, table))
-    quarantine = spark.read.parquet(os.path.join(out, f"{table}_quarantine"))
+    kept = spark.read.parquet(quality.clean_table_path(out, table))
+    quarantine = spark.read.parquet(quality.quarantine_path(out, table))
     distinct_input = Catalog(spark, source).table(table).distinct().count()
     assert kept.count() + quarantine.count() == distinct_input == report.count()
     assert kept.select("id").distinct().count() == kept.count()
+    assert kept.where("reason IS NOT NULL").count() == 0 and quarantine.where("reason IS NULL").count() == 0
