@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herald.functions.ranking import rank_within
+from herald.functions.text import phone_is_well_formed
 from herald.functions.timefmt import ntz_literal
 from herald.operators.messages import distinct_messages
 from herald.sources.schemas import MAX_ATTEMPTS
@@ -256,3 +257,14 @@ def customer_daily_frequency(messages: DataFrame, max_per_day: int = 1) -> DataF
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > F.lit(max_per_day))
     )
+
+
+def undeliverable_pending(messages: DataFrame, customers: DataFrame) -> DataFrame:
+    """Pending messages whose customer's phone breaks the phone rule, so no send can succeed."""
+    bad = customers.where(~F.coalesce(phone_is_well_formed(F.col("phone")), F.lit(False))).select(
+        F.col("id").alias("customer_id"), "phone"
+    )
+    pending = distinct_messages(messages, ["id", "campaign_id", "customer_id", "status"]).where(
+        F.col("status") == "pending"
+    )
+    return pending.join(bad, "customer_id", "inner").select("id", "campaign_id", "customer_id", "phone")

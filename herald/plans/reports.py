@@ -156,3 +156,9 @@ def campaign_delivery_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_daily_frequency(spark: SparkSession, source_dir: str, max_per_day: int = 1) -> DataFrame:
     """Customers sent more than ``max_per_day`` messages on one UTC day."""
     return rops.customer_daily_frequency(Catalog(spark, source_dir).table("outbound_messages"), max_per_day)
+
+
+def undeliverable_pending(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pending messages whose customer's phone breaks the phone rule."""
+    c = Catalog(spark, source_dir)
+    return rops.undeliverable_pending(c.table("outbound_messages"), c.table("customers"))
