@@ -279,3 +279,13 @@ def test_due_checks_do_not_depend_on_the_session_zone(spark):
             assert sorted(r["id"] for r in claimed.collect()) == [1, 3]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_overview_past_the_end_and_unknown_channel(spark):
+    campaigns = spark.createDataFrame([campaign(i) for i in range(1, 4)], CAMPAIGNS)
+    messages = spark.createDataFrame([message(1, 1, 1)], MESSAGES)
+    assert cops.campaign_overview(campaigns, messages, None, None, 9, 100).count() == 0
+    assert cops.campaign_overview(campaigns, messages, "email", None, 1, 5).count() == 0
+    page = cops.campaign_overview(campaigns, messages, "all", "", 0, 2).orderBy("position").collect()
+    assert [(r["id"], r["total"], r["page"], r["page_size"], r["total_count"], r["total_pages"]) for r in page] == [
+        (3, 0, 1, 2, 3, 2), (2, 0, 1, 2, 3, 2)]
