@@ -15,8 +15,8 @@ numbers while spreading every group over many tasks:
 
 The offsets table is small by construction, so it is broadcast. The sampled
 range boundaries depend on the order rows arrive in, so the numbered rows are
-checkpointed once and both the counts and the final numbers come from that
-one copy.
+written once (Parquet, in the shared folder) and both the counts and the final
+numbers come from that one copy; the counts read only three of its columns.
 """
 
 from __future__ import annotations
@@ -58,7 +58,8 @@ def rank_within(
         .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         # Consecutive inside a partition, in the sorted order.
-        .withColumn(_LOCAL, F.monotonically_increasing_id())
+        .withColumn(_LOCAL, F.monotonically_increasing_id()),
+        "ranked",
     )
     by_group = [F.col(g) for g in group_cols]
     counts = local.groupBy(*group_cols, _PART).agg(

@@ -114,16 +114,15 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(base, "herald", f"{job}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def pin(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+def pin(df: DataFrame, job: str = "pinned") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and continue from the written copy.
 
-    Used where later steps must all see one fixed result of a plan that has
-    non-deterministic parts (sampled range boundaries, arrival order).
+    Used where later steps must all see one fixed result of a plan with
+    non-deterministic parts (sampled range boundaries, arrival order). Parquet
+    keeps the copy columnar, so a later step that needs a few columns reads
+    only those, and a lost executor re-reads the files instead of recomputing.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(os.path.join(shared_folder(df.sparkSession), "checkpoints"))
-    return df.checkpoint(eager=True)
+    return write_and_read(df, work_folder(df.sparkSession, job))
 
 
 def output_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
