@@ -13,8 +13,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
-    return {
+def recommended_conf(shuffle_partitions: int | None) -> dict[str, str]:
+    """Settings the jobs are designed for; ``shuffle_partitions`` None leaves the cluster's own."""
+    conf = {
         # Times are zoneless and hold UTC; keep the session in UTC too.
         "spark.sql.session.timeZone": "UTC",
         # Runtime re-planning: coalesce small shuffle partitions, split skewed
@@ -24,13 +25,15 @@ def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         # Delivery has side effects; a speculative copy of a task would repeat them.
         "spark.speculation": "false",
         "spark.ui.enabled": "false",
     }
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    return conf
 
 
 def local_session(cores: int = 8, checkpoint_dir: str | None = None) -> SparkSession:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from herald.__main__ import main
 from herald.operators import campaigns as cops
 from herald.operators import sending as snd
 from herald.plans import quality, sending, updates
@@ -118,3 +119,10 @@ def test_clean_split_covers_the_input(spark, tmp_path, job, table):
     assert kept.count() + quarantine.count() == distinct_input == report.count()
     assert kept.select("id").distinct().count() == kept.count()
     assert kept.where("reason IS NOT NULL").count() == 0 and quarantine.where("reason IS NULL").count() == 0
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    out = str(tmp_path / "cli")
+    main(["campaign_overview", data_dir("sf0.001"), "--out", out, "--param", "page_size=3", "--param", "channel=null"])
+    rows = spark.read.parquet(os.path.join(out, "result")).collect()
+    assert len(rows) == 3 and {r["page_size"] for r in rows} == {3}
