@@ -1,10 +1,15 @@
 """Batch jobs that stand for one-at-a-time processing agree with a plain sequential replay."""
 
 import datetime as dt
+import re
 
 import pytest
 
+from herald.functions.jsondecode import decode_object
 from herald.operators import sending as snd
+from herald.plans import sending
+from herald.operators.ingest import ingest_customers
+from herald.sources.intake import CUSTOMER_BODY, STATUS_BODY
 from herald.sources.tables import Catalog
 from tests.conftest import data_dir
 from tests.oracle import duck
@@ -74,3 +79,56 @@ def test_fan_out_equals_a_sequential_replay(spark, size):
     max_id = con.sql("SELECT max(id) FROM outbound_messages").fetchall()[0][0]
     ids = [r["id"] for r in rows]
     assert len(set(ids)) == len(ids) and min(ids) > max_id
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_campaign_status_requests_equal_a_sequential_replay(spark, size):
+    source = data_dir(size)
+    con = duck(source)
+    campaigns = {r[0]: [r[1], r[2], False] for r in con.sql("SELECT id, status, scheduled_at FROM campaigns").fetchall()}
+    bodies = con.sql("SELECT DISTINCT intake_id, body FROM intake_records WHERE kind = 'campaign_status' ORDER BY 1").fetchall()
+    for _, body in bodies:
+        malformed, values = decode_object(body, STATUS_BODY, whole=False)
+        if malformed or values["id"] not in campaigns:
+            continue
+        if values["status"] not in ("draft", "scheduled", "sending", "sent", "failed"):
+            continue
+        row = campaigns[values["id"]]
+        row[0], row[2] = values["status"], True
+    for row in campaigns.values():
+        if row[2] and row[0] == "scheduled" and row[1] is not None and row[1] <= AS_OF:
+            row[0] = "sending"
+    got = {r["id"]: (r["status"], r["changed"]) for r in sending.set_campaign_status(spark, source).collect()}
+    assert got == {k: (v[0], v[2]) for k, v in campaigns.items()}
+
+
+def phone_ok(phone: str) -> bool:
+    return bool(re.fullmatch(r"\+[0-9 \t\n\x0b\f\r\-()]+", phone)) and len(phone.replace(" ", "").replace("-", "")) >= 8
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_customer_intake_equals_a_sequential_replay(spark, size):
+    source = data_dir(size)
+    con = duck(source)
+    taken = {r[0] for r in con.sql("SELECT phone FROM customers").fetchall()}
+    expected = {}
+    for intake_id, body in con.sql(
+            "SELECT DISTINCT intake_id, body FROM intake_records WHERE kind = 'customer' ORDER BY 1").fetchall():
+        malformed, v = decode_object(body, CUSTOMER_BODY, whole=False)
+        if malformed:
+            expected[intake_id] = "malformed"
+        elif any(x is not None and len(x) > 255 for x in v.values()):
+            expected[intake_id] = "too_long"
+        elif not phone_ok(v["phone"]):
+            expected[intake_id] = "invalid_phone"
+        elif v["phone"] in taken:
+            expected[intake_id] = "duplicate_phone"
+        else:
+            taken.add(v["phone"])
+            expected[intake_id] = None
+    c = Catalog(spark, source)
+    rows = ingest_customers(c.table("intake_records"), c.table("customers")).collect()
+    assert {r["intake_id"]: r["reject_reason"] for r in rows} == expected
+    accepted = sorted((r["intake_id"], r["id"]) for r in rows if r["reject_reason"] is None)
+    ids = [i for _, i in accepted]
+    assert ids == sorted(ids) and len(set(ids)) == len(ids)
