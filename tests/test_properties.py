@@ -3,14 +3,19 @@
 The strings are generated for the test; none is real customer data.
 """
 
+import datetime as dt
 import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from herald.functions.jsondecode import decode_object
 from herald.functions.jsontext import service_json
 from herald.functions.text import TEMPLATE_TOKENS, render_template
+from herald.sources.queue import PAYLOAD_FIELDS, decode_payloads
+
+T0 = dt.datetime(2024, 1, 1)
 
 PIECES = [tok for tok, _ in TEMPLATE_TOKENS] + ["{", "}", "$1", "\\", "\\u000B", "{FIRST_NAME}", "é", "😀", " ", "\n"]
 text = st.lists(st.one_of(st.sampled_from(PIECES), st.text(max_size=3)), max_size=8).map("".join)
@@ -55,3 +60,29 @@ def test_export_escaping_matches_the_api(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
     got = {r["i"]: r["j"] for r in df.select("i", service_json(F.to_json(F.struct("s"))).alias("j")).collect()}
     assert got == {i: api_json(v) for i, v in enumerate(values)}
+
+
+ws = st.text(alphabet=st.sampled_from([" ", "\t", "\n", "\r", "\x0b"]), max_size=2)
+number = st.one_of(
+    st.integers(min_value=-(2**63) - 2, max_value=2**63 + 2).map(str),
+    st.sampled_from(["-0", "00", "01", "1.0", "1e3", "-", "9223372036854775807", "-9223372036854775808",
+                     "9223372036854775808", '"7"', "null", "true"]),
+)
+key = st.sampled_from(['"outbound_message_id"', '"OUTBOUND_MESSAGE_ID"', '"outbound_message_Id"', '"id"',
+                       "'outbound_message_id'"])
+payload_text = st.builds(
+    lambda a, k, b, c, n, d, e, tail: f"{a}{{{b}{k}{c}:{d}{n}{e}}}{tail}",
+    ws, key, ws, ws, number, ws, ws, st.sampled_from(["", " ", "\n", "x", "}"]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(payload_text, min_size=1, max_size=80))
+def test_fast_and_slow_payload_decoding_agree(spark, texts):
+    df = spark.createDataFrame([(i, T0, t) for i, t in enumerate(texts)], "seq bigint, enqueued_at timestamp_ntz, value string")
+    got = {r["seq"]: (r["malformed"], r["outbound_message_id"]) for r in decode_payloads(df).collect()}
+    expected = {}
+    for i, t in enumerate(texts):
+        malformed, values = decode_object(t, PAYLOAD_FIELDS, whole=True)
+        expected[i] = (malformed, None if malformed else values["outbound_message_id"])
+    assert got == expected
