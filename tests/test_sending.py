@@ -32,3 +32,9 @@ def run(job, spark, source, out_dir):
 def test_job_matches_sql(spark, name, size, out_dir):
     source = data_dir(size)
     assert_same_rows(run(JOBS[name], spark, source, out_dir), reference_sql(name), source)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_send_campaigns_matches_sql(spark, size, out_dir):
+    source = data_dir(size)
+    assert_same_rows(sending.send_campaigns(spark, source, out_dir=out_dir), reference_sql("send_campaigns"), source)
