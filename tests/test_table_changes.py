@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from herald.__main__ import main
 from herald.operators import campaigns as cops
 from herald.operators import sending as snd
-from herald.plans import quality, sending, updates
+from herald.plans import quality, reference_sql, sending, updates
 from herald.sources.schemas import CUSTOMERS
 from herald.sources.tables import Catalog, read_typed
 from tests.conftest import TABLE_NAMES, data_dir
-from tests.oracle import duck
+from tests.oracle import assert_same_rows, duck
 
 
 def test_typed_load_copies_every_table(spark, out_dir):
@@ -126,3 +126,8 @@ def test_command_line_runs_a_job(spark, tmp_path):
     main(["campaign_overview", data_dir("sf0.001"), "--out", out, "--param", "page_size=3", "--param", "channel=null"])
     rows = spark.read.parquet(os.path.join(out, "result")).collect()
     assert len(rows) == 3 and {r["page_size"] for r in rows} == {3}
+
+
+def test_typed_load_matches_sql(spark, out_dir):
+    source = data_dir("sf0.01")
+    assert_same_rows(quality.typed_table_load(spark, source, out_dir=out_dir), reference_sql("typed_table_load"), source)
