@@ -24,6 +24,9 @@ def recommended_conf(shuffle_partitions: int | None) -> dict[str, str]:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Target size of a shuffle partition after coalescing; skewed join
+        # partitions above five times the median are split.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
         "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -36,6 +39,16 @@ def recommended_conf(shuffle_partitions: int | None) -> dict[str, str]:
     return conf
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for a given input size.
+
+    Adaptive execution coalesces partitions that turn out small, so the start
+    errs high: one partition per ``partition_bytes`` of input (at least 8).
+    The range partitioning behind exact ranks also uses this count.
+    """
+    return max(8, -(-input_bytes // partition_bytes))
+
+
 def local_session(cores: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     builder = SparkSession.builder.master(f"local[{cores}]").appName("herald")
     for key, value in recommended_conf(cores).items():
