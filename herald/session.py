@@ -39,12 +39,13 @@ def recommended_conf(shuffle_partitions: int | None) -> dict[str, str]:
     return conf
 
 
-def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> int:
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 1024 * 1024 * 1024) -> int:
     """A starting ``spark.sql.shuffle.partitions`` for a given input size.
 
-    Adaptive execution coalesces partitions that turn out small, so the start
-    errs high: one partition per ``partition_bytes`` of input (at least 8).
-    The range partitioning behind exact ranks also uses this count.
+    One partition per ``partition_bytes`` of input (at least 8): shuffles
+    carry a pruned projection, a fraction of the input, so this lands near
+    the advisory size, and adaptive execution coalesces partitions that turn
+    out small. The range partitioning behind exact ranks uses this count too.
     """
     return max(8, -(-input_bytes // partition_bytes))
 
