@@ -105,3 +105,25 @@ def test_personalize_stream_renders_accepted_payloads(spark, tmp_path):
     for r in rows:
         assert rendered[r["outbound_message_id"]] == r["rendered_message"]
     assert {r["seq"] for r in rows} == {s for s in accepted if expected[s][0] in rendered}
+
+
+def replay_file(source: str, name: str, target: str) -> None:
+    """A later file that repeats every tenth row already delivered (made-up replays for the test)."""
+    table = pq.read_table(os.path.join(source, f"{name}.parquet"))
+    pq.write_table(table.take(list(range(0, table.num_rows, 10))), target)
+
+
+@pytest.mark.parametrize("job,name,order,path_arg,sql", [
+    (streams.stream_retry_state, "delivery_attempts", "attempt_seq", "attempts_path", "stream_retry_state"),
+    (streams.stream_campaign_counters, "status_updates", "seq", "updates_path", "stream_campaign_counters"),
+])
+def test_replayed_rows_do_not_change_state(spark, tmp_path, job, name, order, path_arg, sql):
+    source = data_dir("odd")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    split_table(source, name, order, 2, str(feed))
+    out = str(tmp_path / "out")
+    job(spark, source, out_dir=out, max_files_per_trigger=1, **{path_arg: str(feed)})
+    replay_file(source, name, str(feed / "part-999.parquet"))
+    df = job(spark, source, out_dir=out, max_files_per_trigger=1, **{path_arg: str(feed)})
+    assert_same_rows(df, reference_sql(sql), source)
