@@ -127,3 +127,19 @@ def test_replayed_rows_do_not_change_state(spark, tmp_path, job, name, order, pa
     replay_file(source, name, str(feed / "part-999.parquet"))
     df = job(spark, source, out_dir=out, max_files_per_trigger=1, **{path_arg: str(feed)})
     assert_same_rows(df, reference_sql(sql), source)
+
+
+@pytest.mark.parametrize("job,name,order,path_arg,sql", [
+    (streams.stream_retry_state, "delivery_attempts", "attempt_seq", "attempts_path", "stream_retry_state"),
+    (streams.stream_campaign_counters, "status_updates", "seq", "updates_path", "stream_campaign_counters"),
+])
+def test_batches_in_reverse_order_give_the_same_state(spark, tmp_path, job, name, order, path_arg, sql):
+    source = data_dir("odd")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    table = pq.read_table(os.path.join(source, f"{name}.parquet")).sort_by([(order, "descending")])
+    n = table.num_rows
+    for i in range(3):
+        pq.write_table(table.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3), str(feed / f"part-{i:03d}.parquet"))
+    df = job(spark, source, out_dir=str(tmp_path / "out"), max_files_per_trigger=1, **{path_arg: str(feed)})
+    assert_same_rows(df, reference_sql(sql), source)
