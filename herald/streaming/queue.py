@@ -32,6 +32,17 @@ def decode_batch(batch: DataFrame, messages: DataFrame) -> DataFrame:
     return with_reject_reason(decode_payloads(batch), messages, batch)
 
 
+def decode_once(batch: DataFrame, messages: DataFrame, outputs: BatchOutputs, batch_id: int) -> DataFrame:
+    """Decode a micro-batch, write it under ``decoded`` and continue from the written rows.
+
+    Accepted and rejected payloads are both taken from that one copy, so each
+    payload is decoded once.
+    """
+    decoded = decode_batch(batch, messages).select("seq", "value", "outbound_message_id", "reject_reason")
+    outputs.write(decoded, "decoded", batch_id)
+    return outputs.read("decoded", _schema(REJECTED)).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
 def personalize_accepted(accepted: DataFrame, messages: DataFrame, customers: DataFrame,
                          campaigns: DataFrame) -> DataFrame:
     """Enrich accepted payloads with their message, customer and campaign, and render.
@@ -69,10 +80,8 @@ def stream_decode_queue(spark: SparkSession, source_dir: str, out_dir: str, queu
     source = queue_path or catalog.paths("queue_payloads")[0]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_batch(batch, catalog.table("outbound_messages"))
-        outputs.write(decoded.select("seq", "value", "outbound_message_id", "reject_reason"), "decoded", batch_id)
-        written = outputs.read("decoded", _schema(REJECTED)).where(F.col("batch_id") == batch_id)
-        outputs.write(written.where("reject_reason IS NOT NULL").drop("batch_id"), "rejects", batch_id)
+        decoded = decode_once(batch, catalog.table("outbound_messages"), outputs, batch_id)
+        outputs.write(decoded.where("reject_reason IS NOT NULL"), "rejects", batch_id)
 
     stream = read_stream_typed(spark, source, QUEUE_PAYLOADS, max_files_per_trigger)
     run_available(stream, handle, os.path.join(out_dir, "_checkpoint"))
@@ -88,7 +97,7 @@ def stream_personalize(spark: SparkSession, source_dir: str, out_dir: str, queue
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         messages = catalog.table("outbound_messages")
-        decoded = decode_batch(batch, messages)
+        decoded = decode_once(batch, messages, outputs, batch_id)
         accepted = decoded.where("reject_reason IS NULL").select("seq", "value", "outbound_message_id")
         rendered = personalize_accepted(accepted, messages, catalog.table("customers"), catalog.table("campaigns"))
         outputs.write(rendered, "enriched", batch_id)

@@ -29,7 +29,7 @@ from herald.functions.text import render_template
 from herald.operators.personalize import customer_fields_of, enrich
 from herald.sources.schemas import DELIVERY_ATTEMPTS, MAX_ATTEMPTS, MESSAGES, QUEUE_PAYLOADS
 from herald.sources.tables import Catalog, read_stream_typed, write_and_read
-from herald.streaming.queue import decode_batch, personalize_accepted
+from herald.streaming.queue import decode_once, personalize_accepted
 from herald.streaming.sinks import BatchOutputs, run_available
 
 Sender = Callable[[str, str, int], tuple]
@@ -125,7 +125,7 @@ def delivery_worker_stream(spark: SparkSession, source_dir: str, out_dir: str, s
         if outputs.committed("attempts", batch_id):
             return
         messages = catalog.table("outbound_messages")
-        decoded = decode_batch(batch, messages)
+        decoded = decode_once(batch, messages, outputs, batch_id)
         accepted = decoded.where("reject_reason IS NULL").select("seq", "value", "outbound_message_id")
         enriched = personalize_accepted(accepted, messages, catalog.table("customers"), catalog.table("campaigns"))
         outputs.write(enriched, "enriched", batch_id)
