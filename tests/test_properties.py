@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from herald.functions.jsondecode import decode_object
 from herald.functions.jsontext import service_json
 from herald.functions.text import TEMPLATE_TOKENS, render_template
+from herald.functions.timefmt import parse_rfc3339_utc
 from herald.sources.queue import PAYLOAD_FIELDS, decode_payloads
 
 T0 = dt.datetime(2024, 1, 1)
@@ -86,3 +87,33 @@ def test_fast_and_slow_payload_decoding_agree(spark, texts):
         malformed, values = decode_object(t, PAYLOAD_FIELDS, whole=True)
         expected[i] = (malformed, None if malformed else values["outbound_message_id"])
     assert got == expected
+
+
+rfc_case = st.tuples(
+    st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2100, 12, 31)),
+    st.integers(min_value=-(23 * 60 + 59), max_value=23 * 60 + 59),
+    st.text(alphabet="0123456789", max_size=9),
+    st.booleans(),
+)
+
+
+def rfc_text(local: dt.datetime, offset: int, fraction: str, zulu: bool) -> str:
+    stamp = local.strftime("%Y-%m-%dT%H:%M:%S") + ("." + fraction if fraction else "")
+    if zulu:
+        return stamp + "Z"
+    sign = "-" if offset < 0 else "+"
+    return stamp + f"{sign}{abs(offset) // 60:02d}:{abs(offset) % 60:02d}"
+
+
+def expected_utc(local: dt.datetime, offset: int, fraction: str, zulu: bool) -> dt.datetime:
+    micro = int((fraction + "000000")[:6]) if fraction else 0
+    wall = local.replace(microsecond=micro)
+    return wall if zulu else wall - dt.timedelta(minutes=offset)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(rfc_case, min_size=1, max_size=80))
+def test_rfc3339_parsing_matches_python(spark, cases):
+    df = spark.createDataFrame([(i, rfc_text(*c)) for i, c in enumerate(cases)], "i int, t string")
+    got = {r["i"]: r["u"] for r in df.select("i", parse_rfc3339_utc(F.col("t")).alias("u")).collect()}
+    assert got == {i: expected_utc(*c) for i, c in enumerate(cases)}
