@@ -1,14 +1,16 @@
 """Batch jobs that stand for one-at-a-time processing agree with a plain sequential replay."""
 
 import datetime as dt
+import os
 import re
 
 import pytest
 
 from herald.functions.jsondecode import decode_object
 from herald.operators import sending as snd
-from herald.plans import sending
-from herald.operators.ingest import ingest_customers
+from herald.plans import sending, streams
+from herald.sources.queue import PAYLOAD_FIELDS
+from herald.operators.ingest import assign_ids, ingest_customers
 from herald.sources.intake import CUSTOMER_BODY, STATUS_BODY
 from herald.sources.tables import Catalog
 from tests.conftest import data_dir
@@ -132,3 +134,70 @@ def test_customer_intake_equals_a_sequential_replay(spark, size):
     accepted = sorted((r["intake_id"], r["id"]) for r in rows if r["reject_reason"] is None)
     ids = [i for _, i in accepted]
     assert ids == sorted(ids) and len(set(ids)) == len(ids)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_fan_out_audience_equals_a_plain_set_difference(spark, size):
+    source = data_dir(size)
+    con = duck(source)
+    campaign_id = 3
+    template = dict(con.sql("SELECT id, base_template FROM campaigns").fetchall()).get(campaign_id)
+    have = {r[0] for r in con.sql(f"SELECT customer_id FROM outbound_messages WHERE campaign_id = {campaign_id}").fetchall()}
+    expected = {r[0] for r in con.sql("SELECT id FROM customers").fetchall()} - have
+    c = Catalog(spark, source)
+    rows = snd.fan_out_audience(c.table("campaigns"), c.table("customers"), c.table("outbound_messages"),
+                                campaign_id, None, AS_OF).collect()
+    assert {r["customer_id"] for r in rows} == (expected if template is not None else set())
+    assert all(r["rendered_content"] == template and r["created_at"] == AS_OF and r["status"] == "pending" for r in rows)
+    max_id = con.sql("SELECT max(id) FROM outbound_messages").fetchall()[0][0]
+    ids = [r["id"] for r in rows]
+    assert len(set(ids)) == len(ids) and (not ids or min(ids) > max_id)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_assign_ids_follow_intake_order(spark, size):
+    source = data_dir(size)
+    con = duck(source)
+    intake = sorted({r[0] for r in con.sql("SELECT intake_id FROM intake_records WHERE kind = 'customer'").fetchall()})
+    max_id = con.sql("SELECT max(id) FROM customers").fetchall()[0][0]
+    c = Catalog(spark, source)
+    got = sorted((r["intake_id"], r["new_id"]) for r in assign_ids(c.table("intake_records"), c.table("customers")).collect())
+    assert [i for i, _ in got] == intake
+    ids = [n for _, n in got]
+    assert all(b > a for a, b in zip(ids, ids[1:])) and ids[0] > max_id
+    again = sorted((r["intake_id"], r["new_id"]) for r in assign_ids(
+        c.table("intake_records").repartition(7), c.table("customers")).collect())
+    assert again == got
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_redelivery_audit_equals_row_by_row_decoding(spark, size):
+    source = data_dir(size)
+    con = duck(source)
+    ids = {r[0] for r in con.sql("SELECT DISTINCT id FROM outbound_messages").fetchall()}
+    seen = {}
+    for seq, value in con.sql("SELECT seq, value FROM queue_payloads").fetchall():
+        malformed, values = decode_object(value, PAYLOAD_FIELDS, whole=True)
+        mid = None if malformed else values["outbound_message_id"]
+        if mid is not None and mid != 0 and mid in ids:
+            seen.setdefault(mid, []).append(seq)
+    expected = {m: (len(s), min(s), max(s)) for m, s in seen.items() if len(s) >= 2}
+    got = {r["outbound_message_id"]: (r["n"], r["first_seq"], r["last_seq"])
+           for r in streams.queue_redelivery_audit(spark, source).collect()}
+    assert got == expected
+
+
+def test_worker_records_one_delivery_per_accepted_payload(spark, tmp_path):
+    source = data_dir("odd")
+    out = str(tmp_path / "worker")
+    state = streams.delivery_worker_stream(spark, source, out_dir=out)
+    attempts = spark.read.parquet(os.path.join(out, "attempts"))
+    rendered = streams.stream_personalize(spark, source, out_dir=str(tmp_path / "rendered"))
+    # The dry-run sender accepts every message: one successful attempt per rendered payload.
+    assert attempts.count() == rendered.count() == attempts.where("ok").count()
+    delivered = {r["outbound_message_id"] for r in rendered.collect()}
+    stored = dict(duck(source).sql("SELECT DISTINCT id, status FROM outbound_messages").fetchall())
+    expected = {m for m in delivered if stored[m] != "sent"}
+    rows = state.collect()
+    assert {r["outbound_message_id"] for r in rows} == expected
+    assert all(r["status"] == "sent" and not r["should_retry"] for r in rows)
