@@ -10,8 +10,8 @@ from herald.functions.jsondecode import decode_object
 from herald.operators import sending as snd
 from herald.plans import sending, streams
 from herald.sources.queue import PAYLOAD_FIELDS
-from herald.operators.ingest import assign_ids, ingest_customers
-from herald.sources.intake import CUSTOMER_BODY, STATUS_BODY
+from herald.operators.ingest import assign_ids, ingest_campaigns, ingest_customers
+from herald.sources.intake import CAMPAIGN_BODY, CUSTOMER_BODY, STATUS_BODY
 from herald.sources.tables import Catalog
 from tests.conftest import data_dir
 from tests.oracle import duck
@@ -201,3 +201,51 @@ def test_worker_records_one_delivery_per_accepted_payload(spark, tmp_path):
     rows = state.collect()
     assert {r["outbound_message_id"] for r in rows} == expected
     assert all(r["status"] == "sent" and not r["should_retry"] for r in rows)
+
+
+RFC = re.compile(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})")
+
+
+def python_rfc3339(text: str):
+    m = RFC.fullmatch(text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s = (int(g) for g in m.groups()[:6])
+    micro = int((m.group(7)[1:] + "000000")[:6]) if m.group(7) else 0
+    try:
+        local = dt.datetime(y, mo, d, h, mi, s, micro)
+    except ValueError:
+        return None
+    zone = m.group(8)
+    if zone == "Z":
+        return local
+    hours, minutes = int(zone[1:3]), int(zone[4:6])
+    if hours > 23 or minutes > 59:
+        return None
+    sign = -1 if zone[0] == "-" else 1
+    return local - sign * dt.timedelta(hours=hours, minutes=minutes)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_campaign_intake_equals_a_plain_replay(spark, size):
+    source = data_dir(size)
+    con = duck(source)
+    expected = {}
+    for intake_id, body in con.sql(
+            "SELECT DISTINCT intake_id, body FROM intake_records WHERE kind = 'campaign' ORDER BY 1").fetchall():
+        malformed, v = decode_object(body, CAMPAIGN_BODY, whole=False)
+        if malformed:
+            expected[intake_id] = ("malformed", None, None)
+            continue
+        when = python_rfc3339(v["scheduled_at"]) if v["scheduled_at"] is not None else None
+        if v["scheduled_at"] is not None and when is None:
+            expected[intake_id] = ("invalid_scheduled_at", None, None)
+        elif v["channel"] not in ("sms", "whatsapp"):
+            expected[intake_id] = ("invalid_channel", None, when)
+        elif len(v["name"]) > 255:
+            expected[intake_id] = ("too_long", None, when)
+        else:
+            expected[intake_id] = (None, "scheduled" if when is not None and when > AS_OF else "draft", when)
+    c = Catalog(spark, source)
+    rows = ingest_campaigns(c.table("intake_records"), c.table("campaigns"), AS_OF).collect()
+    assert {r["intake_id"]: (r["reject_reason"], r["status"], r["scheduled_at"]) for r in rows} == expected
