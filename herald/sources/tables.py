@@ -12,9 +12,9 @@ import os
 import time
 import uuid
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from herald.sources.schemas import TABLES
@@ -148,21 +148,23 @@ def write_and_read(df: DataFrame, path: str, schema: StructType | None = None) -
     return reader.parquet(path)
 
 
-def typed_table_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def typed_table_load(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                     concurrent_tables: int = 4) -> DataFrame:
     """Read every source table with its declared schema and copy it to ``out_dir``.
 
     Returns one row per table with the number of rows read, which equals the
     number written. A column whose stored type disagrees with the declared
-    schema fails the job.
+    schema fails the job. The eleven copies are independent Spark jobs, so up
+    to ``concurrent_tables`` of them are submitted at once.
     """
     target = output_folder(spark, "typed_table_load", out_dir)
     catalog = Catalog(spark, source_dir)
-    counts = []
-    for name, schema in TABLES.items():
-        df = catalog.table(name)
+
+    def copy(name: str) -> tuple[str, int]:
+        written = write_and_read(catalog.table(name), os.path.join(target, name), TABLES[name])
         # Counting the written copy reads Parquet footers only.
-        written = write_and_read(df, os.path.join(target, name), schema)
-        counts.append((name, written.count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint").withColumn(
-        "row_count", F.col("row_count").cast("bigint")
-    )
+        return name, written.count()
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_tables)) as pool:
+        counts = list(pool.map(copy, TABLES))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
