@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from herald.operators import updates as up
 from herald.sources.schemas import CUSTOMERS
-from herald.sources.tables import Catalog, output_folder, write_and_read, write_parquet
+from herald.sources.tables import Catalog, output_folder, write_all, write_and_read
 
 
 def patch_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,10 +35,13 @@ def delete_customers(spark: SparkSession, source_dir: str, out_dir: str | None =
     deleted = up.deleted_customer_ids(customers, c.table("customer_patches"))
     deleted = write_and_read(deleted, os.path.join(target, "deleted_customers"))
     report, nc, nm, nj = up.cascade_delete(customers, c.table("outbound_messages"), c.table("send_jobs"), deleted)
-    write_parquet(nc, os.path.join(target, "customers"))
-    write_parquet(nm, os.path.join(target, "outbound_messages"))
-    write_parquet(nj, os.path.join(target, "send_jobs"))
-    return write_and_read(report, os.path.join(target, "deleted"))
+    write_all({
+        os.path.join(target, "customers"): nc,
+        os.path.join(target, "outbound_messages"): nm,
+        os.path.join(target, "send_jobs"): nj,
+        os.path.join(target, "deleted"): report,
+    })
+    return c.spark.read.parquet(os.path.join(target, "deleted"))
 
 
 def customer_change_apply(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,7 +56,10 @@ def customer_change_apply(spark: SparkSession, source_dir: str, out_dir: str | N
     nxt, deleted = up.apply_change_log(customers, c.table("customer_patches"))
     deleted = write_and_read(deleted, os.path.join(target, "deleted_customers"))
     _, _, nm, nj = up.cascade_delete(customers, c.table("outbound_messages"), c.table("send_jobs"), deleted)
-    write_parquet(nm, os.path.join(target, "outbound_messages"))
-    write_parquet(nj, os.path.join(target, "send_jobs"))
-    return write_and_read(nxt, os.path.join(target, "customers"), CUSTOMERS)
+    write_all({
+        os.path.join(target, "outbound_messages"): nm,
+        os.path.join(target, "send_jobs"): nj,
+        os.path.join(target, "customers"): nxt,
+    })
+    return c.spark.read.schema(CUSTOMERS).parquet(os.path.join(target, "customers"))
 

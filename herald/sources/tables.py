@@ -135,6 +135,12 @@ def write_parquet(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
+def write_all(outputs: Mapping[str, DataFrame], concurrent: int = 4) -> None:
+    """Write several independent DataFrames to their paths, submitting up to ``concurrent`` jobs at once."""
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        list(pool.map(lambda item: write_parquet(item[1], item[0]), outputs.items()))
+
+
 def write_and_read(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
     """Materialise ``df`` at ``path`` and continue from the written copy.
 
