@@ -14,10 +14,14 @@ from herald.functions.text import phone_is_well_formed, render_template
 from herald.functions.timefmt import parse_rfc3339_utc
 from herald.operators import campaigns as cops
 from herald.operators import delivery as dv
+from herald.operators import messages as mops
 from herald.operators import personalize as pz
 from herald.operators import sending as snd
 from herald.sources.queue import PAYLOAD_FIELDS, decode_payloads, with_reject_reason
 from herald.sources.schemas import CAMPAIGNS, CUSTOMERS, DELIVERY_ATTEMPTS, MESSAGES, SEND_REQUESTS, STATUS_UPDATES
+from herald.sources.tables import Catalog
+from tests.conftest import data_dir
+from tests.oracle import rows_of_spark
 
 AS_OF = dt.datetime(2024, 2, 1)
 T0 = dt.datetime(2023, 12, 1)
@@ -289,3 +293,23 @@ def test_overview_past_the_end_and_unknown_channel(spark):
     page = cops.campaign_overview(campaigns, messages, "all", "", 0, 2).orderBy("position").collect()
     assert [(r["id"], r["total"], r["page"], r["page_size"], r["total_count"], r["total_pages"]) for r in page] == [
         (3, 0, 1, 2, 3, 2), (2, 0, 1, 2, 3, 2)]
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    c = Catalog(spark, data_dir("odd"))
+    messages, attempts, updates = c.table("outbound_messages"), c.table("delivery_attempts"), c.table("status_updates")
+
+    def results(parts):
+        m = messages.repartition(parts) if parts else messages
+        a = attempts.repartition(parts) if parts else attempts
+        u = updates.repartition(parts) if parts else updates
+        return [
+            sorted(rows_of_spark(mops.campaign_stats(m))),
+            sorted(rows_of_spark(dv.resolve_attempts(a, m))),
+            sorted(rows_of_spark(dv.apply_status_updates(u, m))),
+            sorted(rows_of_spark(snd.pending_messages(m))),
+        ]
+
+    base = results(None)
+    for parts in (1, 5, 23):
+        assert results(parts) == base
