@@ -23,9 +23,11 @@ from herald.sources.schemas import QUEUE_PAYLOADS
 from herald.sources.tables import Catalog, read_stream_typed
 from herald.streaming.sinks import BatchOutputs, run_available
 
-DECODED = "seq bigint, outbound_message_id bigint, reject_reason string"
+# Per-batch outputs: decoded payloads, and accepted payloads with their message's customer and campaign.
+DECODED = "seq bigint, value string, outbound_message_id bigint, reject_reason string"
+ENRICHED = ("seq bigint, value string, outbound_message_id bigint, found boolean, customer_id bigint, "
+            "customer_phone string, campaign_channel string, rendered_message string")
 RENDERED = "seq bigint, outbound_message_id bigint, customer_phone string, campaign_channel string, rendered_message string"
-REJECTED = "seq bigint, value string, outbound_message_id bigint, reject_reason string"
 
 
 def decode_batch(batch: DataFrame, messages: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def decode_once(batch: DataFrame, messages: DataFrame, outputs: BatchOutputs, ba
     """
     decoded = decode_batch(batch, messages).select("seq", "value", "outbound_message_id", "reject_reason")
     outputs.write(decoded, "decoded", batch_id)
-    return outputs.read("decoded", _schema(REJECTED)).where(F.col("batch_id") == batch_id).drop("batch_id")
+    return outputs.read("decoded", _schema(DECODED)).where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def personalize_accepted(accepted: DataFrame, messages: DataFrame, customers: DataFrame,
@@ -85,7 +87,7 @@ def stream_decode_queue(spark: SparkSession, source_dir: str, out_dir: str, queu
 
     stream = read_stream_typed(spark, source, QUEUE_PAYLOADS, max_files_per_trigger)
     run_available(stream, handle, os.path.join(out_dir, "_checkpoint"))
-    return outputs.read("decoded", _schema(REJECTED)).select("seq", "outbound_message_id", "reject_reason")
+    return outputs.read("decoded", _schema(DECODED)).select("seq", "outbound_message_id", "reject_reason")
 
 
 def stream_personalize(spark: SparkSession, source_dir: str, out_dir: str, queue_path: str | None = None,
@@ -101,10 +103,7 @@ def stream_personalize(spark: SparkSession, source_dir: str, out_dir: str, queue
         accepted = decoded.where("reject_reason IS NULL").select("seq", "value", "outbound_message_id")
         rendered = personalize_accepted(accepted, messages, catalog.table("customers"), catalog.table("campaigns"))
         outputs.write(rendered, "enriched", batch_id)
-        done = outputs.read("enriched", _schema(
-            "seq bigint, value string, outbound_message_id bigint, found boolean, customer_id bigint, "
-            "customer_phone string, campaign_channel string, rendered_message string"
-        )).where(F.col("batch_id") == batch_id)
+        done = outputs.read("enriched", _schema(ENRICHED)).where(F.col("batch_id") == batch_id)
         rejects = decoded.where("reject_reason IS NOT NULL").select("seq", "value", "outbound_message_id",
                                                                       "reject_reason")
         rejects = rejects.unionByName(
@@ -115,10 +114,7 @@ def stream_personalize(spark: SparkSession, source_dir: str, out_dir: str, queue
 
     stream = read_stream_typed(spark, source, QUEUE_PAYLOADS, max_files_per_trigger)
     run_available(stream, handle, os.path.join(out_dir, "_checkpoint"))
-    enriched = outputs.read("enriched", _schema(
-        "seq bigint, value string, outbound_message_id bigint, found boolean, customer_id bigint, "
-        "customer_phone string, campaign_channel string, rendered_message string"
-    ))
+    enriched = outputs.read("enriched", _schema(ENRICHED))
     return enriched.where("found").select(*[f.name for f in _schema(RENDERED).fields])
 
 
