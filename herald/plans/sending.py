@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,8 +166,16 @@ def send_campaigns(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS
     new_rows = write_and_read(new_rows, os.path.join(target, "outbound_messages"))
     immediate = report.where(F.col("status") == "sending").select("request_id")
     queued = new_rows.join(immediate, "request_id", "left_semi")
-    write_queue(queued.select(snd.payload(F.col("id")).alias("value")), os.path.join(target, "queue"))
-    write_parquet(cops.mark_sending(campaigns, moved).drop("changed"), os.path.join(target, "campaigns"))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        # The queue and the next campaign table are independent jobs.
+        jobs = [
+            pool.submit(write_queue, queued.select(snd.payload(F.col("id")).alias("value")),
+                        os.path.join(target, "queue")),
+            pool.submit(write_parquet, cops.mark_sending(campaigns, moved).drop("changed"),
+                        os.path.join(target, "campaigns")),
+        ]
+        for job in jobs:
+            job.result()
     return report
 
 
