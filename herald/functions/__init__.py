@@ -1,0 +1 @@
+"""Column expressions, exact ranking and id assignment, and the request decoder."""

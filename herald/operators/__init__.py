@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame transformations the jobs are built from."""

@@ -1,0 +1 @@
+"""Stream jobs, idempotent per-batch sinks and the delivery worker."""
