@@ -52,6 +52,7 @@ def fold_attempts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         held = dict(zip(seqs, oks))
     else:
         r, held = None, {}
+    before = dict(held) if state.exists else None
     for pdf in batches:
         if r is None:
             r = int(pdf["stored_retry_count"].iloc[0])
@@ -60,6 +61,8 @@ def fold_attempts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
             held.setdefault(int(seq), _as_bool(ok))
         if len(held) > keep:
             held = dict(sorted(held.items())[:keep])
+    if before is not None and held == before:
+        return  # only replays or attempts that cannot be taken: nothing changed
     items = sorted(held.items())
     failures, status, last = 0, "failed", None
     for seq, ok in items:
