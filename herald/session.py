@@ -57,8 +57,21 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None) -> SparkSes
     builder = builder.config("spark.driver.memory", os.environ.get("HERALD_DRIVER_MEMORY", "8g"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        folder = checkpoint_dir or tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+    ensure_shared_folder(spark, checkpoint_dir)
     return spark
+
+
+def ensure_shared_folder(spark: SparkSession, folder: str | None = None) -> None:
+    """Make sure that ``spark.checkpoint.dir`` names a folder for intermediate results.
+
+    A local session without one gets ``folder`` or a new temporary folder. On a
+    cluster the folder must be one that all executors share, so a missing
+    setting is an error there.
+    """
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        master = spark.sparkContext.master
+        if folder is None and not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.conf.set("spark.checkpoint.dir", folder or tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))

@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from herald.session import ensure_shared_folder
 from herald.sources.schemas import TABLES
 
 
@@ -96,11 +97,9 @@ def read_typed(spark: SparkSession, paths: list[str] | str, schema: StructType,
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's folder for intermediate results: ``spark.checkpoint.dir``, else its warehouse folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_herald")
-    return base
+    """The folder for intermediate results, which ``spark.checkpoint.dir`` names."""
+    ensure_shared_folder(spark)
+    return spark.conf.get("spark.checkpoint.dir")
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
