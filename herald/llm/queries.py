@@ -62,3 +62,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings").filter(usable).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("weights"))
     return top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of all ids is never learnt from."""
+    from herald.llm.toxicity import fit_classifier, score_documents
+
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    classifier = fit_classifier(documents, table(spark, folder, "labels").filter(~held_out))
+    return score_documents(documents, classifier).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
