@@ -74,3 +74,19 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return score_documents(documents, classifier).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat at least half of a benchmark item, with the item and how much of it."""
+    from herald.llm.decontamination import contaminated
+
+    return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of documents weighted towards those labelled good, as large as their share of the labels."""
+    from herald.llm.resampling import resample
+
+    labels = table(spark, folder, "labels")
+    share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0] or 0.0
+    return resample(table(spark, folder, "documents"), labels.filter("quality = 1"), share)
