@@ -154,7 +154,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.5)
     repeated items count once.
     """
     spark = documents.sparkSession
-    items = benchmark.filter("item_id is not null and text is not null").select(F.col("item_id").cast("bigint"), "text").distinct()
+    items = benchmark.filter("item_id is not null and text is not null").select(F.col("item_id").cast("bigint"), F.lower("text").alias("text")).distinct()
+    documents = documents.select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text"))
     size = items.agg(F.sum(F.size(F.split("text", "\\s+")))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_WORDS))
     results = []
@@ -166,7 +167,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.5)
         held = np.zeros(len(known.keys), np.int64)
         held[totals["number"].to_numpy()] = totals["documents"].to_numpy()
         known.keep_rare(held)
-        results.append(documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        results.append(documents.mapInArrow(
             _align(spark.sparkContext.broadcast(known), least), "doc_id bigint, item_id bigint, similarity double"))
     found = results[0]
     for more in results[1:]:

@@ -198,7 +198,7 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, sample: int = 2000)
     """
     usable = labels.filter("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = [usable.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id").toArrow()
+    rows = documents.select("doc_id", F.lower("text").alias("text")).join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id").toArrow()
     rows = rows.append_column("order", pa.array(np.array(rows["doc_id"].to_numpy() * 0x9E3779B1 % (1 << 32), np.int64))).sort_by(
         [("order", "ascending"), ("doc_id", "ascending"), ("text", "ascending")])
     return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(np.int64))
@@ -218,4 +218,4 @@ def score_documents(documents: DataFrame, classifier: Classifier) -> DataFrame:
             values = pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), values], [*names, "toxicity"])
 
-    return documents.select(*names, "text").mapInArrow(run, documents.select(*names, F.lit(0.0).alias("toxicity")).schema)
+    return documents.select(*names, F.lower("text").alias("text")).mapInArrow(run, documents.select(*names, F.lit(0.0).alias("toxicity")).schema)
