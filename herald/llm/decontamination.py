@@ -173,3 +173,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.5)
     for more in results[1:]:
         found = found.unionAll(more)
     return found
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
+    """``documents`` as they are, without those that repeat at least ``least`` of a benchmark item."""
+    key = F.xxhash64("doc_id", "text")
+    found = contaminated(documents.select(key.alias("doc_id"), "text"), benchmark, least).select(F.col("doc_id").alias("__key")).distinct()
+    return documents.withColumn("__key", key).join(found, "__key", "left_anti").drop("__key")

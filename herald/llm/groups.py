@@ -112,20 +112,21 @@ def _compare(comparer: Comparer):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _meetings(batches):
             table = table.combine_chunks()
-            items, roots = table["item"].to_pylist(), table["root"].to_pylist()
-            leads = table["lead"].to_numpy()
+            items, leads = table["item"].to_numpy(), table["lead"].to_numpy()
             others = np.flatnonzero(~leads) if not leads.all() else np.arange(len(leads))
-            forest, linked = Forest(), comparer(table)
-            for item, root in zip(items, roots):
-                forest.join(item, root)
+            groups = np.unique(table["root"].to_numpy(), return_inverse=True)[1]
+            linked, found = None, []
             for i in np.flatnonzero(leads):
                 later = others[others > i] if leads.all() else others
-                mine = forest.root(items[i])
-                apart = np.array([k for k in later if forest.root(items[k]) != mine], dtype=np.int64)
-                if len(apart):
-                    for k in apart[linked(i, apart)]:
-                        forest.join(items[i], items[k])
-            yield forest.links()
+                apart = later[groups[later] != groups[i]]
+                if not len(apart):
+                    continue
+                linked = linked or comparer(table)
+                for k in apart[linked(i, apart)]:
+                    if groups[k] != groups[i]:
+                        found.append((items[k], items[i]))
+                        groups[groups == groups[k]] = groups[i]
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["item", "root"])
     return run
 
 

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from herald.llm.groups import link_groups
 from herald.llm.shingles import shingle_sets
@@ -143,8 +144,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     ``documents`` needs ``doc_id`` and ``text``. Documents are linked when their
     sets of ``width``-word shingles have a Jaccard similarity of at least
     ``percent`` hundredths; groups are what links connect. Returns ``doc_id,
-    text_hash, n_shingles, component_id`` (the smallest ``doc_id`` of the group)
-    and ``kept`` (whether that is the document's own).
+    text_hash, n_shingles, component_id`` (the smallest ``doc_id`` of the group),
+    ``kept`` (whether that is the document's own) and ``group``, a number that all
+    members of a group share and that is null for documents without words.
 
     Words are separated by white space, and A-Z are read as a-z. A text shorter
     than ``width`` words is one shingle. Null, empty and blank texts have no
@@ -174,8 +176,21 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     placed = distinct.select("item", "first_id").join(roots, "item", "left").select(
         "item", "first_id", F.coalesce("root", "item").alias("root"))
     names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(names, "root").select(F.col("item").alias("shingle_set"), "component_id")
+    named = placed.join(names, "root").select(F.col("item").alias("shingle_set"), "component_id", F.col("root").alias("group"))
     return sketches.join(named, "shingle_set", "left").select(
         "doc_id", "text_hash", "n_shingles",
-        F.when(F.col("shingle_set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(F.col("shingle_set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "group",
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group of near copies: the one with the smallest id.
+
+    Documents without words have no copies and all stay, but rows that repeat both id and text count once.
+    """
+    own = F.xxhash64("doc_id", "text_hash")
+    chosen = near_duplicates(documents, width, percent).groupBy(F.coalesce("group", own)).agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("one")).select(F.xxhash64("one.doc_id", "one.text_hash").alias("__key"))
+    keyed = documents.withColumn("__key", F.xxhash64("doc_id", F.xxhash64("text"))).join(chosen, "__key", "left_semi")
+    first = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    return keyed.withColumn("__first", first).filter("__first = 1").drop("__key", "__first")

@@ -90,3 +90,10 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels")
     share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0] or 0.0
     return resample(table(spark, folder, "documents"), labels.filter("quality = 1"), share)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the lines left out that occur elsewhere, exactly or nearly."""
+    from herald.llm.lines import dedup_lines
+
+    return dedup_lines(table(spark, folder, "documents"))

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -204,6 +205,12 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, sample: int = 2000)
     return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(np.int64))
 
 
+def _scored(batches: Iterator[pa.RecordBatch], model: Classifier) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for batch in batches:
+        scores = [model.scores(words) for _, _, words in word_chunks(pc.utf8_lower(batch.column("text")), PUNCTUATION)]
+        yield batch, np.concatenate(scores) if scores else np.zeros(0)
+
+
 def score_documents(documents: DataFrame, classifier: Classifier) -> DataFrame:
     """All columns of ``documents`` but the text, with ``toxicity`` from 0 to 1; 0.5 and more means toxic.
 
@@ -213,9 +220,18 @@ def score_documents(documents: DataFrame, classifier: Classifier) -> DataFrame:
     names = [c for c in documents.columns if c not in ("text", "toxicity")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.value.scores(words) for _, _, words in word_chunks(batch.column("text"), PUNCTUATION)]
-            values = pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), values], [*names, "toxicity"])
+        for batch, scores in _scored(batches, model.value):
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(scores, pa.float64())], [*names, "toxicity"])
+
+    return documents.select(*names, "text").mapInArrow(run, documents.select(*names, F.lit(0.0).alias("toxicity")).schema)
+
+
+def without_toxic(documents: DataFrame, classifier: Classifier) -> DataFrame:
+    """``documents`` as they are, without those that score 0.5 or more."""
+    model = documents.sparkSession.sparkContext.broadcast(classifier)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, scores in _scored(batches, model.value):
+            yield batch.filter(pa.array(scores < 0.5))
 
-    return documents.select(*names, F.lower("text").alias("text")).mapInArrow(run, documents.select(*names, F.lit(0.0).alias("toxicity")).schema)
+    return documents.mapInArrow(run, documents.schema)

@@ -32,6 +32,9 @@ SPACES = _separators(lambda b: b == 32 or 9 <= b <= 13)
 #: Words are runs of ASCII letters, digits and non-ASCII characters; punctuation is dropped.
 PUNCTUATION = _separators(lambda b: b < 128 and not chr(b).isalnum())
 
+#: Words are runs of letters; digits and punctuation are dropped.
+LETTERS = _separators(lambda b: b < 128 and not chr(b).isalpha())
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective 64-bit finaliser: neighbouring inputs give unrelated outputs."""
