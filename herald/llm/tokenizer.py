@@ -15,6 +15,7 @@ since most of its token pairs never occur in text.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import unicodedata
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 #: Entries kept of each table that is filled while encoding; a full one starts anew.
-TABLE_ENTRIES = 250_000
+TABLE_ENTRIES = 500_000
 _END = "\n"  # no byte symbol
 _ODD_SPACES = regex.compile("[\x1c-\x1f]")
 _WHITE = regex.compile(r"\p{White_Space}+")
@@ -66,7 +67,7 @@ class Automaton:
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._bytes = _byte_symbols()
-        self._table: dict[tuple[int, int], bool] = {}
+        self._table: dict[int, bool] = {}
         self._pieces: dict[str, tuple[bytes, str]] = {}
         self._compile([tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]])
 
@@ -142,12 +143,12 @@ class Automaton:
                 if end not in dead:
                     if not path:
                         break
-                    pair = (path[-1], token)
+                    pair = path[-1] << 20 | token
                     allowed = table.get(pair)
                     if allowed is None:
                         if len(table) >= TABLE_ENTRIES:
                             table.clear()
-                        allowed = table[pair] = self.follows(*pair)
+                        allowed = table[pair] = self.follows(path[-1], token)
                     if allowed:
                         break
                 token = shorter[token]
@@ -175,20 +176,15 @@ class Automaton:
     def _plain(self, text: str) -> list[tuple[bytes, str]]:
         pieces = _WHITE.split(text) if _ODD_SPACES.search(text) else text.split()
         known = self._pieces
-        try:
-            return [known[p] for p in pieces]
-        except KeyError:
-            pass
-        out = []
-        for p in pieces:
-            found = known.get(p)
-            if found is None:
+        out = list(map(known.get, pieces))
+        for at in [i for i, found in enumerate(out) if found is None]:
+            piece = pieces[at]
+            # An earlier miss in this text may have been the same piece.
+            out[at] = found = known.get(piece) or self._piece(piece)
+            if len(piece) < 100:
                 if len(known) >= TABLE_ENTRIES:
                     known.clear()
-                found = self._piece(p)
-                if len(p) < 100:
-                    known[p] = found
-            out.append(found)
+                known[piece] = found
         return out
 
     def encode(self, text: str) -> tuple[np.ndarray, str]:
@@ -215,6 +211,8 @@ def _encode(spec, decoded: bool):
         if automaton is None:
             _loaded.clear()
             automaton = _loaded[spec.value[0]] = Automaton(spec.value[1])
+        # Encoding makes no reference cycles, and a collection would walk through all tables each time.
+        gc.disable()
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
             # Texts differ in length a thousandfold; a few at a time keep the output small.
@@ -229,6 +227,7 @@ def _encode(spec, decoded: bool):
                 columns = [c[first : first + 500] for c in batch.columns[:-1]] + [lists]
                 names = [str(i) for i in range(len(columns) + decoded)]
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(labels, pa.string())] * decoded, names)
+        gc.enable()
     return run
 
 
