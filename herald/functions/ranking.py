@@ -32,11 +32,6 @@ _LOCAL = "__local_index"
 _PART = "__partition"
 
 
-def _num_partitions(df: DataFrame) -> int:
-    conf = df.sparkSession.conf
-    return max(1, int(conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def rank_within(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -51,10 +46,11 @@ def rank_within(
     number of groups is bounded (campaigns, a single group), since the offsets
     table has one row per (group, partition).
     """
-    n = num_partitions or _num_partitions(df)
     keys = [F.col(g) for g in group_cols] + [F.col(o) if isinstance(o, str) else o for o in order]
+    # Without a fixed count, adaptive execution merges small neighbouring ranges, so few rows make few files.
+    ranges = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     local = pin(
-        df.repartitionByRange(n, *keys)
+        ranges
         .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         # Consecutive inside a partition, in the sorted order.

@@ -44,8 +44,8 @@ def phone_is_well_formed(phone: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    """True for '' or text made only of whitespace; NULL for NULL."""
-    return ~text.rlike(r"\S")
+    """True for '' or text made only of whitespace, Unicode's included; NULL for NULL."""
+    return ~text.rlike(r"(?U)\S")
 
 
 def like_contains_pattern(query: str) -> str:

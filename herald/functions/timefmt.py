@@ -55,12 +55,11 @@ def parse_rfc3339_utc(text: Column) -> Column:
 
 
 def rfc3339_seconds_z(ts: Column) -> Column:
-    """``YYYY-MM-DDTHH:MM:SSZ``: whole seconds, fraction cut."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """``YYYY-MM-DDTHH:MM:SSZ`` of a zoneless time that holds UTC: whole seconds, fraction cut."""
+    return F.concat(F.translate(F.substring(ts.cast("string"), 1, 19), " ", "T"), F.lit("Z"))
 
 
 def rfc3339_nano_z(ts: Column) -> Column:
-    """RFC 3339 in UTC with 'Z' and the fraction of a second without trailing zeros (none when zero)."""
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
-    return F.concat(base, F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)), F.lit("Z"))
+    """The same with the fraction of a second, without trailing zeros (none when zero)."""
+    # The text of a zoneless time doesn't depend on the session's zone, and has no trailing zeros.
+    return F.concat(F.translate(ts.cast("string"), " ", "T"), F.lit("Z"))

@@ -153,19 +153,29 @@ def write_and_read(df: DataFrame, path: str, schema: StructType | None = None) -
     return reader.parquet(path)
 
 
+def check_types(spark: SparkSession, paths: list[str], schema: StructType) -> None:
+    """Fail unless the files hold every declared column with exactly its declared type."""
+    stored = {f.name: f.dataType for f in spark.read.parquet(*paths).schema}
+    wrong = [f"{f.name}: {stored[f.name].simpleString() if f.name in stored else 'missing'}, not {f.dataType.simpleString()}"
+             for f in schema if stored.get(f.name) != f.dataType]
+    if wrong:
+        raise TypeError(f"{paths[0]} differs from its declared types: {'; '.join(wrong)}")
+
+
 def typed_table_load(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                      concurrent_tables: int = 4) -> DataFrame:
     """Read every source table with its declared schema and copy it to ``out_dir``.
 
     Returns one row per table with the number of rows read, which equals the
-    number written. A column whose stored type disagrees with the declared
-    schema fails the job. The eleven copies are independent Spark jobs, so up
+    number written. A column that is missing, or whose stored type is not the
+    declared one, fails the job. The eleven copies are independent Spark jobs, so up
     to ``concurrent_tables`` of them are submitted at once.
     """
     target = output_folder(spark, "typed_table_load", out_dir)
     catalog = Catalog(spark, source_dir)
 
     def copy(name: str) -> tuple[str, int]:
+        check_types(spark, catalog.paths(name), TABLES[name])
         written = write_and_read(catalog.table(name), os.path.join(target, name), TABLES[name])
         # Counting the written copy reads Parquet footers only.
         return name, written.count()

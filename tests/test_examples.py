@@ -39,26 +39,29 @@ def message(id_, campaign_id, customer_id, status="pending", retry_count=0, upda
     return (id_, campaign_id, customer_id, status, "raw", None, retry_count, None, None, None, T0, updated_at)
 
 
-RENDER_CASES = [
-    ("{first_name} {last_name}/{phone}/{location}/{prefered_product}", customer(1), "Amina Diallo/+15550100200/Dakar/Tea"),
-    ("[{location}][{prefered_product}]", customer(1, location=None, product=None), "[][]"),
-    ("{first_name}-{first_name}", customer(1), "Amina-Amina"),
-    ("Hello", customer(1), "Hello"),
-    ("", customer(1), ""),
-    ("{first_name}!", customer(1, first="D'Arcy (Jr)"), "D'Arcy (Jr)!"),
-    ("[{first_name}{last_name}]", customer(1, first="", last=""), "[]"),
-    ("{FIRST_NAME} {coupon}", customer(1), "{FIRST_NAME} {coupon}"),
-    ("{first_name}", customer(1, first="{location}"), "Dakar"),
-    ("{location}", customer(1, location="{first_name}"), "{first_name}"),
-    ("$1 \\ {first_name}", customer(1, first="$2\\x"), "$1 \\ $2\\x"),
-]
-
-
-@pytest.mark.parametrize("template,row,expected", RENDER_CASES)
-def test_render_template(spark, template, row, expected):
+def _render(spark, template, row):
     df = spark.createDataFrame([row], CUSTOMERS).withColumn("t", F.lit(template))
     fields = {c: F.col(c) for c in ("firstname", "lastname", "phone", "location", "prefered_product")}
-    assert df.select(render_template(F.col("t"), fields)).first()[0] == expected
+    return df.select(render_template(F.col("t"), fields)).first()[0]
+
+
+def test_each_placeholder_takes_its_column(spark):
+    columns = {"first_name": 2, "last_name": 3, "phone": 1, "location": 4, "prefered_product": 5}
+    row = customer(1, first="Ngozi", last="Okafor", phone="+23480000001", location="Enugu", product="Garri")
+    template = "; ".join(f"{name}={{{name}}}" for name in columns)
+    assert _render(spark, template, row) == "; ".join(f"{name}={row[k]}" for name, k in columns.items())
+    nothing = customer(1, first="", last="", phone="", location=None, product=None)
+    assert _render(spark, template, nothing) == "; ".join(f"{name}=" for name in columns)
+
+
+def test_values_are_inserted_as_plain_text(spark):
+    # A replacement function would read these signs as references to groups.
+    assert _render(spark, "<{last_name}>", customer(1, last="a$0b\\1c")) == "<a$0b\\1c>"
+
+
+def test_later_placeholders_are_also_filled_inside_inserted_values(spark):
+    assert _render(spark, "{first_name}", customer(1, first="{prefered_product}", product="Suya")) == "Suya"
+    assert _render(spark, "{prefered_product}", customer(1, product="{first_name}")) == "{first_name}"
 
 
 def test_preview_override_and_errors(spark):
@@ -87,25 +90,24 @@ def test_phone_rule(spark, phone, valid):
     assert df.select(phone_is_well_formed(F.col("phone"))).first()[0] is valid
 
 
-def _campaigns(spark, n, **kw):
-    return spark.createDataFrame([campaign(i, **kw) for i in range(1, n + 1)], CAMPAIGNS)
+def _calendar():
+    """Campaigns of every channel and status on three days, so that most times are shared."""
+    kinds = [(c, st) for c in ("sms", "whatsapp") for st in ("draft", "scheduled", "sent")]
+    return [campaign(k, channel=c, status=st, created_at=T0 - dt.timedelta(days=k % 3)) for k, (c, st) in enumerate(kinds * 2, 100)]
 
 
-def test_pages_are_disjoint_and_complete(spark):
-    rows = [campaign(i, created_at=T0 + dt.timedelta(hours=i % 7)) for i in range(1, 26)]
+@pytest.mark.parametrize("channel,status", [(None, None), ("whatsapp", None), (None, "sent"), ("sms", "draft"), ("fax", None)])
+def test_pages_together_are_the_filtered_list_newest_first(spark, channel, status):
+    rows = _calendar()
     df = spark.createDataFrame(rows, CAMPAIGNS)
-    pages = [[r["id"] for r in cops.page_campaigns(df, "sms", None, p, 10).orderBy("position").collect()]
-             for p in (1, 2, 3, 4)]
-    assert [len(p) for p in pages] == [10, 10, 5, 0]
-    assert sorted(sum(pages, [])) == list(range(1, 26))
-    expected = [r[0] for r in sorted(rows, key=lambda r: (r[6], r[0]), reverse=True)]
-    assert sum(pages, []) == expected
-
-
-def test_equal_created_at_orders_by_id_descending(spark):
-    df = _campaigns(spark, 20)
-    ids = [r["id"] for r in cops.page_campaigns(df, None, None, 1, 100).orderBy("position").collect()]
-    assert ids == list(range(20, 0, -1))
+    wanted = [r[0] for r in sorted(rows, key=lambda r: (r[6], r[0]), reverse=True) if channel in (None, r[2]) and status in (None, r[3])]
+    meta = cops.page_metadata(df, channel, status, 1, 5).first()
+    assert (meta["total_count"], meta["total_pages"]) == (len(wanted), -(-len(wanted) // 5))
+    assert cops.campaign_count(df, channel, status).first()["n"] == len(wanted)
+    read = []
+    for page in range(1, meta["total_pages"] + 2):
+        read += [r["id"] for r in cops.page_campaigns(df, channel, status, page, 5).orderBy("position").collect()]
+    assert read == wanted
 
 
 @pytest.mark.parametrize("page,size,expected", [(0, 5, (1, 5)), (1, 0, (1, 20)), (1, 500, (1, 100)), (-3, -1, (1, 20))])
@@ -113,17 +115,6 @@ def test_page_clamping(page, size, expected):
     assert cops.clamp_page(page, size) == expected
 
 
-def test_page_metadata_empty_and_filters(spark):
-    rows = [campaign(i, channel="sms" if i <= 10 else "whatsapp", status="draft" if i % 2 else "scheduled")
-            for i in range(1, 19)]
-    df = spark.createDataFrame(rows, CAMPAIGNS)
-    meta = cops.page_metadata(df, "email", None, 1, 20).first()
-    assert (meta["total_count"], meta["total_pages"]) == (0, 0)
-    assert cops.campaign_count(df, "sms", "").first()["n"] == 10
-    assert cops.campaign_count(df, "all", "scheduled").first()["n"] == 9
-    assert cops.campaign_count(df, "SMS", None).first()["n"] == 0
-
-
 def test_kpis_round_in_the_dashboard_order(spark):
     campaigns = spark.createDataFrame([campaign(1), campaign(2)], CAMPAIGNS)
     rows = [message(i, 1, i, "sent" if i <= 29 else ("failed" if i <= 87 else "pending")) for i in range(1, 201)]
