@@ -51,22 +51,30 @@ class Forest:
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find over batches of links: the same groups as one link per item."""
     for batch in batches:
-        forest = Forest()
+        yield from _whole_forest(iter([batch]))
+
+
+def _whole_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forest = Forest()
+    for batch in batches:
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             forest.join(a, b)
-        yield forest.links()
+    yield forest.links()
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, few: int = 100_000) -> DataFrame:
     """``item, root`` for every linked item that is not its group's smallest.
 
     ``links`` holds pairs of bigint columns. Each task first joins its own links
     by union-find. The remaining trees are then flattened in rounds that hang
     every item's neighbours under its smallest one, so the number of rounds grows
-    with the logarithm of the longest chain and no task needs a whole group.
+    with the logarithm of the longest chain and no task needs a whole group. What is
+    left is joined in one task instead if it is counted to be at most ``few`` links.
     """
     a, b = links.columns[:2]
     trees = pin(links.select(a, b).mapInArrow(_forest, "item bigint, root bigint").distinct(), "links")
+    if trees.count() <= few:
+        return pin(trees.coalesce(1).mapInArrow(_whole_forest, "item bigint, root bigint"), "links")
     while True:
         flat = trees.select(F.col("item").alias("x"), F.lit(1).alias("child"), F.lit(0).alias("parent")).unionAll(
             trees.select(F.col("root").alias("x"), F.lit(0).alias("child"), F.lit(1).alias("parent")))
@@ -118,14 +126,19 @@ def _compare(comparer: Comparer):
             linked, found = None, []
             for i in np.flatnonzero(leads):
                 later = others[others > i] if leads.all() else others
-                apart = later[groups[later] != groups[i]]
-                if not len(apart):
-                    continue
-                linked = linked or comparer(table)
-                for k in apart[linked(i, apart)]:
-                    if groups[k] != groups[i]:
-                        found.append((items[k], items[i]))
-                        groups[groups == groups[k]] = groups[i]
+                # A few at a time: one link to a group spares the rest of that group.
+                at, count = 0, 8
+                while at < len(later):
+                    apart = later[at : at + count]
+                    apart = apart[groups[apart] != groups[i]]
+                    at, count = at + count, 4 * count
+                    if not len(apart):
+                        continue
+                    linked = linked or comparer(table)
+                    for k in apart[linked(i, apart)]:
+                        if groups[k] != groups[i]:
+                            found.append((items[k], items[i]))
+                            groups[groups == groups[k]] = groups[i]
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["item", "root"])
     return run
 
