@@ -31,7 +31,7 @@ def allowed_attempts(retry_count: Column) -> Column:
     return F.greatest(F.lit(1), F.lit(MAX_ATTEMPTS) - retry_count)
 
 
-def _head_size(messages: DataFrame) -> int:
+def head_size(messages: DataFrame) -> int:
     """The most attempts any message may take: max(1, 3 - smallest stored count)."""
     smallest = messages.agg(F.min("retry_count")).first()[0]
     return max(1, MAX_ATTEMPTS - (smallest if smallest is not None else 0))
@@ -54,7 +54,7 @@ def taken_attempts(attempts: DataFrame, messages: DataFrame) -> tuple[DataFrame,
         F.col("status").alias("stored_status"),
         F.col("retry_count").alias("stored_retry_count"),
     )
-    n = _head_size(messages)
+    n = head_size(messages)
     att = distinct_attempts(attempts).select("outbound_message_id", "attempt_seq", "attempted_at", "ok",
                                              "provider_message_id", "error")
     by_seq = Window.partitionBy("outbound_message_id").orderBy("attempt_seq")
@@ -105,9 +105,10 @@ def taken_attempts(attempts: DataFrame, messages: DataFrame) -> tuple[DataFrame,
 def resolve_attempts(attempts: DataFrame, messages: DataFrame) -> DataFrame:
     """Label every attempt of an existing message and give the message's state after it."""
     head, state = taken_attempts(attempts, messages)
-    labelled = head.where("taken").select("attempt_seq", "label", "status_after", "retry_count_after")
+    labelled = head.where("taken").select("outbound_message_id", "attempt_seq", "label", "status_after", "retry_count_after")
     att = distinct_attempts(attempts).select("outbound_message_id", "attempt_seq")
-    rows = att.join(state, "outbound_message_id", "inner").join(labelled, "attempt_seq", "left")
+    rows = att.join(state, "outbound_message_id", "inner").join(
+        labelled, ["outbound_message_id", "attempt_seq"], "left")
     return rows.select(
         "outbound_message_id",
         "attempt_seq",
@@ -124,7 +125,7 @@ def retry_state(attempts: DataFrame, messages: DataFrame) -> DataFrame:
         "outbound_message_id",
         F.col("final_status").alias("status"),
         F.col("final_retry_count").cast("int").alias("retry_count"),
-        F.col("last_taken_seq"),
+        F.col("last_taken_seq").alias("last_attempt_seq"),
         ((F.col("final_status") == "failed") & (F.col("final_retry_count") < MAX_ATTEMPTS)).alias("should_retry"),
     )
 
@@ -186,7 +187,11 @@ def apply_status_updates(updates: DataFrame, messages: DataFrame) -> DataFrame:
 def apply_attempt_results(attempts: DataFrame, messages: DataFrame) -> DataFrame:
     """Record the taken attempts into the message table as the worker would."""
     head, _ = taken_attempts(attempts, messages)
-    taken = head.where("taken")
+    return record_attempts(head.where("taken"), messages)
+
+
+def record_attempts(taken: DataFrame, messages: DataFrame) -> DataFrame:
+    """The message table after ``taken``, attempts that were all really made and are listed once."""
     success = F.coalesce(F.col("ok"), F.lit(False))
     last = F.max_by(
         F.struct(

@@ -50,14 +50,16 @@ def queue_redelivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return sq.queue_redelivery_audit(c.table("queue_payloads"), c.table("outbound_messages"))
 
 
-def deliver(spark: SparkSession, source_dir: str, out_dir: str | None = None, sender=None) -> DataFrame:
+def deliver(spark: SparkSession, source_dir: str, out_dir: str | None = None, sender=None,
+            send_tasks: int | None = None) -> DataFrame:
     """Send every pending message through ``sender`` (default: a dry run) and return the attempts."""
     target = output_folder(spark, "deliver", out_dir)
-    return sw.deliver(spark, source_dir, target, sender)
+    return sw.deliver(spark, source_dir, target, sender, send_tasks)
 
 
 def delivery_worker_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None, sender=None,
-                           queue_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                           queue_path: str | None = None, max_files_per_trigger: int | None = None,
+                           send_tasks: int | None = None) -> DataFrame:
     """The whole worker over the queue stream; returns the retry state per delivered message."""
     target = output_folder(spark, "delivery_worker_stream", out_dir)
-    return sw.delivery_worker_stream(spark, source_dir, target, sender, queue_path, max_files_per_trigger)
+    return sw.delivery_worker_stream(spark, source_dir, target, sender, queue_path, max_files_per_trigger, send_tasks)

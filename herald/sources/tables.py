@@ -62,9 +62,10 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a glob pattern, on any file system that Spark reads."""
+    p, fs = _hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or []]
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

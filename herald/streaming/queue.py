@@ -42,7 +42,7 @@ def decode_once(batch: DataFrame, messages: DataFrame, outputs: BatchOutputs, ba
     """
     decoded = decode_batch(batch, messages).select("seq", "value", "outbound_message_id", "reject_reason")
     outputs.write(decoded, "decoded", batch_id)
-    return outputs.read("decoded", _schema(DECODED)).where(F.col("batch_id") == batch_id).drop("batch_id")
+    return outputs.read_batch("decoded", schema_of(DECODED), batch_id)
 
 
 def personalize_accepted(accepted: DataFrame, messages: DataFrame, customers: DataFrame,
@@ -87,7 +87,7 @@ def stream_decode_queue(spark: SparkSession, source_dir: str, out_dir: str, queu
 
     stream = read_stream_typed(spark, source, QUEUE_PAYLOADS, max_files_per_trigger)
     run_available(stream, handle, os.path.join(out_dir, "_checkpoint"))
-    return outputs.read("decoded", _schema(DECODED)).select("seq", "outbound_message_id", "reject_reason")
+    return outputs.read("decoded", schema_of(DECODED)).select("seq", "outbound_message_id", "reject_reason")
 
 
 def stream_personalize(spark: SparkSession, source_dir: str, out_dir: str, queue_path: str | None = None,
@@ -103,7 +103,7 @@ def stream_personalize(spark: SparkSession, source_dir: str, out_dir: str, queue
         accepted = decoded.where("reject_reason IS NULL").select("seq", "value", "outbound_message_id")
         rendered = personalize_accepted(accepted, messages, catalog.table("customers"), catalog.table("campaigns"))
         outputs.write(rendered, "enriched", batch_id)
-        done = outputs.read("enriched", _schema(ENRICHED)).where(F.col("batch_id") == batch_id)
+        done = outputs.read_batch("enriched", schema_of(ENRICHED), batch_id)
         rejects = decoded.where("reject_reason IS NOT NULL").select("seq", "value", "outbound_message_id",
                                                                       "reject_reason")
         rejects = rejects.unionByName(
@@ -114,8 +114,8 @@ def stream_personalize(spark: SparkSession, source_dir: str, out_dir: str, queue
 
     stream = read_stream_typed(spark, source, QUEUE_PAYLOADS, max_files_per_trigger)
     run_available(stream, handle, os.path.join(out_dir, "_checkpoint"))
-    enriched = outputs.read("enriched", _schema(ENRICHED))
-    return enriched.where("found").select(*[f.name for f in _schema(RENDERED).fields])
+    enriched = outputs.read("enriched", schema_of(ENRICHED))
+    return enriched.where("found").select(*[f.name for f in schema_of(RENDERED).fields])
 
 
 def queue_redelivery_audit(payloads: DataFrame, messages: DataFrame) -> DataFrame:
@@ -128,5 +128,5 @@ def queue_redelivery_audit(payloads: DataFrame, messages: DataFrame) -> DataFram
     )
 
 
-def _schema(ddl: str) -> StructType:
+def schema_of(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)

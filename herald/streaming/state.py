@@ -1,197 +1,89 @@
 """Stateful streams: per-message retry state and per-campaign counters.
 
-Both keep per-message state in Spark's checkpointed state store through
-``applyInPandasWithState``, so a restart resumes from the last committed
-micro-batch, and both give the same final answer whatever the micro-batch
-split and the order attempts or updates arrive in.
+Both keep a small state per message: the few first attempts, which alone decide
+the retry state, or the latest status update. Each micro-batch reduces its own
+rows to that state and writes it; now and then the states written so far are
+merged into one. Reducing a union of reduced parts gives the same rows as
+reducing everything at once, so the result does not depend on the micro-batch
+split, on the order in which rows arrive, or on replayed rows. The message
+table is joined once, after the stream has caught up.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from herald.operators.messages import COUNTER_STATUSES, campaign_stats, distinct_messages
-from herald.sources.schemas import DELIVERY_ATTEMPTS, MAX_ATTEMPTS, STATUS_UPDATES
+from herald.operators.delivery import head_size, retry_state
+from herald.operators.messages import distinct_messages, status_counters
+from herald.sources.schemas import DELIVERY_ATTEMPTS, STATUS_UPDATES
 from herald.sources.tables import Catalog, read_stream_typed
 from herald.streaming.sinks import BatchOutputs, run_available
 
-RETRY_OUTPUT = StructType([
-    StructField("outbound_message_id", LongType()),
-    StructField("status", StringType()),
-    StructField("retry_count", IntegerType()),
-    StructField("last_attempt_seq", LongType()),
-    StructField("should_retry", BooleanType()),
-])
-RETRY_STATE = StructType([
-    StructField("retry_count", IntegerType()),
-    StructField("seqs", ArrayType(LongType())),
-    StructField("oks", ArrayType(BooleanType())),
-])
+#: Micro-batches between two merges of the state.
+MERGE_EVERY = 20
+LATEST_STATUS = StructType().add("outbound_message_id", "long").add("seq", "long").add("status", "string")
 
 
-def _as_bool(value) -> bool:
-    return bool(value) if value is not None and not pd.isna(value) else False
+def keep_state(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], schema: StructType, out_dir: str) -> DataFrame:
+    """Fold everything available of ``stream`` into the state under ``out_dir`` and return the state.
 
+    ``reduce`` keeps some of the rows it is given, and must give the same rows
+    for a union of reduced parts as for the union of the parts.
+    """
+    outputs = BatchOutputs(stream.sparkSession, out_dir)
 
-def fold_attempts(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per message: keep the attempts that can still be taken and emit the state after them.
+    def state(before: int | None = None) -> DataFrame:
+        merged = max((n for n in outputs.complete("merged") if before is None or n < before), default=-1)
+        parts = outputs.read("states", schema, after=merged, before=before).drop("batch_id")
+        return reduce(parts if merged < 0 else parts.unionByName(outputs.read_batch("merged", schema, merged)))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        outputs.write(reduce(batch), "states", batch_id)
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1 and not outputs.committed("merged", batch_id):
+            outputs.write(state(batch_id + 1), "merged", batch_id)
+
+    run_available(stream, handle, os.path.join(out_dir, "_checkpoint"))
+    return state()
+
+
+def first_attempts(attempts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` first distinct attempts of each message; Spark limits each group before the shuffle, too."""
+    by_seq = Window.partitionBy("outbound_message_id").orderBy("attempt_seq")
+    # Rows that share a sequence number are exact copies and share a dense rank.
+    ranked = attempts.withColumn("__rank", F.dense_rank().over(by_seq)).where(F.col("__rank") <= n)
+    return ranked.drop("__rank").distinct()
 
-    Only the ``max(1, 3 - r)`` smallest attempt sequence numbers can ever be
-    taken, so the state holds at most that many; a replayed attempt has a
-    sequence number already held and changes nothing.
-    """
-    if state.exists:
-        r, seqs, oks = state.get
-        held = dict(zip(seqs, oks))
-    else:
-        r, held = None, {}
-    before = dict(held) if state.exists else None
-    for pdf in batches:
-        if r is None:
-            r = int(pdf["stored_retry_count"].iloc[0])
-        keep = max(1, MAX_ATTEMPTS - r)
-        for seq, ok in zip(pdf["attempt_seq"], pdf["ok"]):
-            held.setdefault(int(seq), _as_bool(ok))
-        if len(held) > keep:
-            held = dict(sorted(held.items())[:keep])
-    if before is not None and held == before:
-        return  # only replays or attempts that cannot be taken: nothing changed
-    items = sorted(held.items())
-    failures, status, last = 0, "failed", None
-    for seq, ok in items:
-        last = seq
-        if ok:
-            status = "sent"
-            break
-        failures += 1
-    state.update((r, [s for s, _ in items], [o for _, o in items]))
-    count = r + failures
-    yield pd.DataFrame(
-        {
-            "outbound_message_id": [int(key[0])],
-            "status": [status],
-            "retry_count": [count],
-            "last_attempt_seq": [last],
-            "should_retry": [status == "failed" and count < MAX_ATTEMPTS],
-        }
-    )
-
-
-def latest_per_key(history: DataFrame, key: str) -> DataFrame:
-    """The row of each key from its latest micro-batch."""
-    cols = [c for c in history.columns if c not in (key, "batch_id")]
-    last = history.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("__l"))
-    return last.select(key, *[F.col(f"__l.{c}").alias(c) for c in cols])
+
+def latest_statuses(updates: DataFrame) -> DataFrame:
+    """The latest status update of each message."""
+    return updates.groupBy("outbound_message_id").agg(
+        F.max("seq").alias("seq"), F.max_by("status", "seq").alias("status"))
 
 
 def stream_retry_state(spark: SparkSession, source_dir: str, out_dir: str, attempts_path: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Retry state per message over the attempt log read as a stream."""
     catalog = Catalog(spark, source_dir)
-    outputs = BatchOutputs(spark, out_dir)
-    source = attempts_path or catalog.paths("delivery_attempts")[0]
-    messages = distinct_messages(catalog.table("outbound_messages"), ["id", "status", "retry_count"]).select(
-        F.col("id").alias("outbound_message_id"),
-        F.col("retry_count").alias("stored_retry_count"),
-        F.col("status").alias("stored_status"),
-    ).where(F.col("stored_status") != "sent")
-    attempts = read_stream_typed(spark, source, DELIVERY_ATTEMPTS, max_files_per_trigger)
-    states = (
-        attempts.select("outbound_message_id", "attempt_seq", "ok")
-        .join(messages, "outbound_message_id", "inner")
-        .groupBy("outbound_message_id")
-        .applyInPandasWithState(fold_attempts, RETRY_OUTPUT, RETRY_STATE, "Update", GroupStateTimeout.NoTimeout)
-    )
-    run_available(states, lambda batch, batch_id: outputs.write(batch, "states", batch_id),
-                  os.path.join(out_dir, "_checkpoint"), output_mode="update")
-    return latest_per_key(outputs.read("states", RETRY_OUTPUT), "outbound_message_id")
-
-
-# --- campaign counters -----------------------------------------------------
-
-STATUS_STATE = StructType([StructField("last_seq", LongType()), StructField("status", StringType())])
-STATUS_DELTA = StructType([
-    StructField("campaign_id", LongType()), StructField("status", StringType()), StructField("delta", LongType()),
-])
-COUNTERS = StructType([StructField("campaign_id", LongType())] + [
-    StructField(c, LongType()) for c in ("total", "pending", "sending", "sent", "failed")
-])
-
-
-def fold_status(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per message: the status of its latest update (by ``seq``); emits -1/+1 counter changes."""
-    campaign = None
-    if state.exists:
-        last_seq, current = state.get
-    else:
-        last_seq, current = None, None
-    before = current
-    for pdf in batches:
-        campaign = int(pdf["campaign_id"].iloc[0])
-        if current is None:
-            current = pdf["base_status"].iloc[0]
-            before = current
-        top = pdf.loc[pdf["seq"].idxmax()]
-        if last_seq is None or int(top["seq"]) > last_seq:
-            last_seq, current = int(top["seq"]), top["status"]
-    state.update((last_seq, current))
-    if campaign is None or before == current:
-        return
-    yield pd.DataFrame({"campaign_id": [campaign, campaign], "status": [before, current], "delta": [-1, 1]})
-
-
-def _apply_deltas(counters: DataFrame, deltas: DataFrame) -> DataFrame:
-    change = deltas.groupBy("campaign_id").agg(
-        *[F.sum(F.when(F.col("status") == s, F.col("delta")).otherwise(0)).alias(f"__d_{s}") for s in COUNTER_STATUSES]
-    )
-    joined = counters.join(change, "campaign_id", "left")
-    return joined.select(
-        "campaign_id",
-        "total",
-        *[(F.col(s) + F.coalesce(F.col(f"__d_{s}"), F.lit(0))).cast("bigint").alias(s) for s in COUNTER_STATUSES],
-    )
+    messages = catalog.table("outbound_messages")
+    attempts = read_stream_typed(spark, attempts_path or catalog.paths("delivery_attempts")[0], DELIVERY_ATTEMPTS,
+                                 max_files_per_trigger)
+    n = head_size(messages)
+    return retry_state(keep_state(attempts, lambda rows: first_attempts(rows, n), DELIVERY_ATTEMPTS, out_dir), messages)
 
 
 def stream_campaign_counters(spark: SparkSession, source_dir: str, out_dir: str, updates_path: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Campaign counters maintained while status updates stream in.
-
-    The counters start from the message table. Each micro-batch folds its
-    updates into per-message state and turns status changes into -1/+1
-    changes of the campaign's counters, which are added to the previous
-    batch's counters (a table of one row per campaign).
-    """
+    """Campaign counters after all status updates that have streamed in."""
     catalog = Catalog(spark, source_dir)
-    outputs = BatchOutputs(spark, out_dir)
-    source = updates_path or catalog.paths("status_updates")[0]
-    messages = catalog.table("outbound_messages")
-    if not outputs.committed("counters", -1):
-        outputs.write(campaign_stats(messages), "counters", -1)
-    base = distinct_messages(messages, ["id", "campaign_id", "status"]).select(
-        F.col("id").alias("outbound_message_id"), "campaign_id", F.col("status").alias("base_status")
-    )
-    updates = read_stream_typed(spark, source, STATUS_UPDATES, max_files_per_trigger)
-    deltas = (
-        updates.select("outbound_message_id", "seq", "status")
-        .join(base, "outbound_message_id", "inner")
-        .groupBy("outbound_message_id")
-        .applyInPandasWithState(fold_status, STATUS_DELTA, STATUS_STATE, "Update", GroupStateTimeout.NoTimeout)
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        history = outputs.read("counters", COUNTERS)
-        previous = history.where(F.col("batch_id") < batch_id)
-        latest = previous.agg(F.max("batch_id")).first()[0]
-        prior = previous.where(F.col("batch_id") == latest).drop("batch_id")
-        outputs.write(_apply_deltas(prior, batch), "counters", batch_id)
-
-    run_available(deltas, handle, os.path.join(out_dir, "_checkpoint"), output_mode="update")
-    history = outputs.read("counters", COUNTERS)
-    return history.where(F.col("batch_id") == history.select(F.max("batch_id")).scalar()).drop("batch_id")
+    updates = read_stream_typed(spark, updates_path or catalog.paths("status_updates")[0], STATUS_UPDATES,
+                                max_files_per_trigger).select("outbound_message_id", "seq", "status")
+    latest = keep_state(updates, latest_statuses, LATEST_STATUS, out_dir).select(
+        F.col("outbound_message_id").alias("id"), "seq", F.col("status").alias("__latest"))
+    messages = distinct_messages(catalog.table("outbound_messages"), ["id", "campaign_id", "status"])
+    status = F.when(F.col("seq").isNotNull(), F.col("__latest")).otherwise(F.col("status"))
+    return status_counters(messages.join(latest, "id", "left").select("campaign_id", status.alias("status")))

@@ -4,13 +4,15 @@ A sender is any picklable callable ``sender(phone, content, message_id)``
 returning ``(provider_message_id, error)``; ``error`` is ``None`` on success.
 Raising counts as a failed attempt with the exception text as the error.
 
-Each message gets up to ``max(1, 3 - r)`` calls (``r`` its stored retry
-count), stopping at the first success, and every call becomes one attempt
-row. Calls run inside ``mapInPandas`` tasks, one sender per partition, so
-delivery scales with the cluster. Attempts are written once before anything
-reads them again, and speculation should stay off, so a call is repeated only
-when a task is lost - at-least-once, with the message id as the sender's
-idempotency key.
+Each delivery of a message gets up to ``max(1, 3 - r)`` calls, stopping at the
+first success, where ``r`` is the message's retry count at that moment: a
+message that was queued again starts from the count its earlier deliveries left.
+Every call becomes one attempt row. All deliveries of one message are made in
+order by one task, and the messages are spread over a fixed number of tasks,
+because the cost is a blocking call per row and not the few bytes of the row.
+Calls are written once before anything reads them, and speculation should stay
+off, so a call is repeated only when a task is lost - at-least-once, with the
+message id as the sender's idempotency key.
 """
 
 from __future__ import annotations
@@ -22,20 +24,24 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from herald.operators.delivery import apply_attempt_results, retry_state
-from herald.operators.messages import distinct_messages
+from herald.functions.ranking import assign_new_ids
 from herald.functions.text import render_template
+from herald.operators.delivery import record_attempts
+from herald.operators.messages import distinct_messages
 from herald.operators.personalize import customer_fields_of, enrich
 from herald.sources.schemas import DELIVERY_ATTEMPTS, MAX_ATTEMPTS, MESSAGES, QUEUE_PAYLOADS
 from herald.sources.tables import Catalog, read_stream_typed, write_and_read
-from herald.streaming.queue import decode_once, personalize_accepted
+from herald.streaming.queue import ENRICHED, decode_once, personalize_accepted, schema_of
 from herald.streaming.sinks import BatchOutputs, run_available
 
 Sender = Callable[[str, str, int], tuple]
 
-# Attempt sequence numbers are ``base * ATTEMPT_SLOTS + attempt index``.
-ATTEMPT_SLOTS = 1 << 20
+#: One row per sender call: ``delivery`` orders the deliveries, ``call`` the calls of one delivery.
+CALLS = StructType(
+    StructType().add("outbound_message_id", "long").add("delivery", "long").add("call", "integer").fields
+    + [f for f in DELIVERY_ATTEMPTS if f.name not in ("outbound_message_id", "attempt_seq")])
 
 
 class DryRunSender:
@@ -45,40 +51,49 @@ class DryRunSender:
         return f"dry-run-{message_id}", None
 
 
-def _attempt_calls(rows: Iterator[pd.DataFrame], sender: Sender) -> Iterator[pd.DataFrame]:
-    columns = [f.name for f in DELIVERY_ATTEMPTS.fields]
-    for pdf in rows:
+def _calls(batches: Iterator[pd.DataFrame], sender: Sender) -> Iterator[pd.DataFrame]:
+    """Make the calls for deliveries sorted by message and order."""
+    current, retries = None, 0
+    for pdf in batches:
         out = []
-        for mid, phone, content, stored, base in zip(
-            pdf["outbound_message_id"], pdf["customer_phone"], pdf["rendered_message"], pdf["retry_count"],
-            pdf["seq_base"],
+        for mid, delivery, phone, content, stored in zip(
+            pdf["outbound_message_id"], pdf["delivery"], pdf["customer_phone"], pdf["rendered_message"], pdf["retry_count"],
         ):
-            allowed = max(1, MAX_ATTEMPTS - int(stored))
-            if allowed >= ATTEMPT_SLOTS:
-                raise ValueError(f"message {mid}: retry count {stored} allows too many attempts")
-            for k in range(allowed):
+            if mid != current:
+                current, retries = mid, int(stored)
+            for call in range(max(1, MAX_ATTEMPTS - retries)):
                 try:
                     provider, error = sender(phone, content, int(mid))
                 except Exception as exc:  # a failing sender is a failed attempt
                     provider, error = None, str(exc) or type(exc).__name__
                 ok = error is None
-                out.append((
-                    int(mid), int(base) * ATTEMPT_SLOTS + k,
-                    dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                    ok, provider if ok else None, None if ok else str(error),
-                ))
+                out.append((int(mid), int(delivery), call, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                            ok, provider if ok else None, None if ok else str(error)))
                 if ok:
                     break
-        yield pd.DataFrame(out, columns=columns)
+                retries += 1
+        yield pd.DataFrame(out, columns=CALLS.fieldNames())
+
 
+def deliver_rows(rows: DataFrame, sender: Sender, tasks: int | None = None) -> DataFrame:
+    """Make the sender calls for ``rows`` (``outbound_message_id``, ``delivery``, ``customer_phone``,
+    ``rendered_message``, ``retry_count``); one row per call.
 
-def deliver_rows(rows: DataFrame, sender: Sender) -> DataFrame:
-    """Attempt rows for ``rows`` (``outbound_message_id``, ``customer_phone``,
-    ``rendered_message``, ``retry_count``, ``seq_base``)."""
+    ``tasks`` is the number of tasks that share the messages, by default four for
+    each core: at most one call per core is in flight, and a lost task repeats few.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _attempt_calls(batches, sender)
+        return _calls(batches, sender)
+
+    count = tasks or 4 * rows.sparkSession.sparkContext.defaultParallelism
+    spread = rows.repartition(count, "outbound_message_id").sortWithinPartitions("outbound_message_id", "delivery")
+    return spread.mapInPandas(run, CALLS)
+
 
-    return rows.mapInPandas(run, DELIVERY_ATTEMPTS)
+def numbered_attempts(calls: DataFrame, last: int = 0) -> DataFrame:
+    """Written calls as attempt rows, numbered from ``last + 1`` in the order of the deliveries."""
+    numbered = assign_new_ids(calls, ["delivery", "outbound_message_id", "call"], F.lit(last), "attempt_seq")
+    return numbered.select(*DELIVERY_ATTEMPTS.fieldNames())
 
 
 def rendered_pending(messages: DataFrame, customers: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -89,52 +104,60 @@ def rendered_pending(messages: DataFrame, customers: DataFrame, campaigns: DataF
     joined = enrich(pending, customers, campaigns)
     return joined.select(
         F.col("id").alias("outbound_message_id"),
+        F.col("id").alias("delivery"),
         "customer_phone",
         render_template(F.col("campaign_base_template"), customer_fields_of()).alias("rendered_message"),
         "retry_count",
-        F.col("id").alias("seq_base"),
     )
 
 
-def deliver(spark: SparkSession, source_dir: str, out_dir: str, sender: Sender | None = None) -> DataFrame:
+def deliver(spark: SparkSession, source_dir: str, out_dir: str, sender: Sender | None = None,
+            send_tasks: int | None = None) -> DataFrame:
     """Deliver every pending message once through ``sender``; returns the attempts written to ``<out>/attempts``."""
     c = Catalog(spark, source_dir)
     rows = rendered_pending(c.table("outbound_messages"), c.table("customers"), c.table("campaigns"))
-    attempts = deliver_rows(rows, sender or DryRunSender())
-    return write_and_read(attempts, os.path.join(out_dir, "attempts"), DELIVERY_ATTEMPTS)
+    calls = write_and_read(deliver_rows(rows, sender or DryRunSender(), send_tasks), os.path.join(out_dir, "calls"), CALLS)
+    return write_and_read(numbered_attempts(calls), os.path.join(out_dir, "attempts"), DELIVERY_ATTEMPTS)
 
 
 def delivery_worker_stream(spark: SparkSession, source_dir: str, out_dir: str, sender: Sender | None = None,
-                           queue_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                           queue_path: str | None = None, max_files_per_trigger: int | None = None,
+                           send_tasks: int | None = None) -> DataFrame:
     """The whole worker over the queue read as a stream.
 
     Each micro-batch decodes its payloads, enriches and renders the accepted
     ones, delivers them through ``sender`` and writes the attempts
-    (``<out>/attempts``); rejected payloads go to ``<out>/rejects``. A batch
-    whose attempts are already committed is not sent again after a restart.
-    At the end the retry rule is applied to every attempt so far: the next
-    message table is written to ``<out>/outbound_messages`` and the retry
-    state per message is returned.
+    (``attempts``); rejected payloads go to ``rejects``. Each of these outputs is
+    written once per micro-batch, so a restart makes up for what is missing and
+    sends nothing again whose calls are recorded. At the end every attempt made
+    so far is recorded in the message table; each run that processed new
+    payloads writes its next version to ``outbound_messages``, under the number
+    of the last micro-batch. Returns the retry state of each delivered message.
     """
     catalog = Catalog(spark, source_dir)
     outputs = BatchOutputs(spark, out_dir)
     send = sender or DryRunSender()
     source = queue_path or catalog.paths("queue_payloads")[0]
+    messages = catalog.table("outbound_messages")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if outputs.committed("attempts", batch_id):
-            return
-        messages = catalog.table("outbound_messages")
         decoded = decode_once(batch, messages, outputs, batch_id)
         accepted = decoded.where("reject_reason IS NULL").select("seq", "value", "outbound_message_id")
-        enriched = personalize_accepted(accepted, messages, catalog.table("customers"), catalog.table("campaigns"))
-        outputs.write(enriched, "enriched", batch_id)
-        enriched = spark.read.parquet(outputs.path("enriched", batch_id))
-        stored = distinct_messages(messages, ["id", "retry_count"]).withColumnRenamed("id", "outbound_message_id")
-        rows = enriched.where("found").join(stored, "outbound_message_id", "inner").select(
-            "outbound_message_id", "customer_phone", "rendered_message", "retry_count", F.col("seq").alias("seq_base")
-        )
-        outputs.write(deliver_rows(rows, send), "attempts", batch_id)
+        outputs.write(personalize_accepted(accepted, messages, catalog.table("customers"), catalog.table("campaigns")),
+                      "enriched", batch_id)
+        enriched = outputs.read_batch("enriched", schema_of(ENRICHED), batch_id)
+        earlier = outputs.read("attempts", DELIVERY_ATTEMPTS, before=batch_id)
+        if not outputs.committed("calls", batch_id):
+            stored = distinct_messages(messages, ["id", "retry_count"]).withColumnRenamed("id", "outbound_message_id")
+            failures = earlier.where("NOT ok").groupBy("outbound_message_id").agg(F.count(F.lit(1)).alias("failures"))
+            rows = enriched.where("found").join(stored, "outbound_message_id").join(failures, "outbound_message_id", "left")
+            outputs.write(deliver_rows(rows.select(
+                "outbound_message_id", F.col("seq").alias("delivery"), "customer_phone", "rendered_message",
+                (F.col("retry_count") + F.coalesce("failures", F.lit(0))).alias("retry_count"),
+            ), send, send_tasks), "calls", batch_id)
+        if not outputs.committed("attempts", batch_id):
+            last = earlier.agg(F.max("attempt_seq")).first()[0] or 0
+            outputs.write(numbered_attempts(outputs.read_batch("calls", CALLS, batch_id), last), "attempts", batch_id)
         rejects = decoded.where("reject_reason IS NOT NULL").select("seq", "value", "reject_reason").unionByName(
             enriched.where(~F.col("found")).select("seq", "value", F.lit("not_found").alias("reject_reason"))
         )
@@ -143,7 +166,11 @@ def delivery_worker_stream(spark: SparkSession, source_dir: str, out_dir: str, s
     stream = read_stream_typed(spark, source, QUEUE_PAYLOADS, max_files_per_trigger)
     run_available(stream, handle, os.path.join(out_dir, "_checkpoint"))
     attempts = outputs.read("attempts", DELIVERY_ATTEMPTS).drop("batch_id")
-    messages = catalog.table("outbound_messages")
-    write_and_read(apply_attempt_results(attempts, messages), os.path.join(out_dir, "outbound_messages"), MESSAGES)
-    return retry_state(attempts, messages)
-
+    version = max(outputs.complete("attempts"), default=-1)
+    outputs.write(record_attempts(attempts, messages), "outbound_messages", version)
+    last = attempts.groupBy(F.col("outbound_message_id").alias("id")).agg(F.max("attempt_seq").alias("last_attempt_seq"))
+    state = outputs.read_batch("outbound_messages", MESSAGES, version).join(last, "id")
+    return state.select(
+        F.col("id").alias("outbound_message_id"), "status", "retry_count", "last_attempt_seq",
+        ((F.col("status") == "failed") & (F.col("retry_count") < MAX_ATTEMPTS)).alias("should_retry"),
+    )

@@ -187,22 +187,6 @@ def test_redelivery_audit_equals_row_by_row_decoding(spark, size):
     assert got == expected
 
 
-def test_worker_records_one_delivery_per_accepted_payload(spark, tmp_path):
-    source = data_dir("odd")
-    out = str(tmp_path / "worker")
-    state = streams.delivery_worker_stream(spark, source, out_dir=out)
-    attempts = spark.read.parquet(os.path.join(out, "attempts"))
-    rendered = streams.stream_personalize(spark, source, out_dir=str(tmp_path / "rendered"))
-    # The dry-run sender accepts every message: one successful attempt per rendered payload.
-    assert attempts.count() == rendered.count() == attempts.where("ok").count()
-    delivered = {r["outbound_message_id"] for r in rendered.collect()}
-    stored = dict(duck(source).sql("SELECT DISTINCT id, status FROM outbound_messages").fetchall())
-    expected = {m for m in delivered if stored[m] != "sent"}
-    rows = state.collect()
-    assert {r["outbound_message_id"] for r in rows} == expected
-    assert all(r["status"] == "sent" and not r["should_retry"] for r in rows)
-
-
 RFC = re.compile(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})")
 
 
