@@ -1,7 +1,6 @@
 """Batch jobs that stand for one-at-a-time processing agree with a plain sequential replay."""
 
 import datetime as dt
-import os
 import re
 
 import pytest
