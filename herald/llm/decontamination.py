@@ -1,9 +1,11 @@
 """Training documents that contain benchmark passages, also edited ones.
 
-Three-word sequences of the benchmark are looked for in all documents. Those that
-are rare in the corpus are seeds: where one stands, the words around it are
-aligned with the benchmark item (Smith-Waterman, by words), and the alignment's
-score tells how much of the item the document repeats.
+Three-word sequences of the benchmark are looked for in all documents. Where one
+stands, the words around it are aligned with the benchmark item (Smith-Waterman,
+by words), and the alignment's score tells how much of the item the document
+repeats. A score is at most the number of the item's words that stand there at
+all, so places with too few of them, such as a common phrase, are not aligned.
+Each document is judged by itself: how many others repeat an item doesn't matter.
 """
 
 from __future__ import annotations
@@ -18,8 +20,6 @@ from pyspark.sql import functions as F
 from herald.llm.words import PUNCTUATION, mix, word_chunks
 
 WIDTH = 3
-#: A sequence is a seed if at most this many times as many documents hold it as hold the item's rarest one.
-COMMON = 10
 #: Benchmark words that are held in memory and sent to the tasks at once; larger benchmarks take several passes.
 BLOCK_WORDS = 5_000_000
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -58,12 +58,11 @@ class Benchmark:
                 if b - a >= WIDTH:
                     self.ids.append(ids[first + i])
                     self.items.append(hashes[a:b])
+        self.sizes = np.array([len(x) for x in self.items], np.int64)
         found = [sequences(x) for x in self.items]
-        self._keep(np.concatenate([*found, np.zeros(0, np.uint64)]),
-                   np.repeat(np.arange(len(found)), [len(x) for x in found]).astype(np.int64),
-                   np.concatenate([*(np.arange(len(x)) for x in found), np.zeros(0, np.int64)]))
-
-    def _keep(self, keys: np.ndarray, item: np.ndarray, place: np.ndarray) -> None:
+        keys = np.concatenate([*found, np.zeros(0, np.uint64)])
+        item = np.repeat(np.arange(len(found)), [len(x) for x in found]).astype(np.int64)
+        place = np.concatenate([*(np.arange(len(x)) for x in found), np.zeros(0, np.int64)])
         order = np.argsort(keys, kind="stable")
         self.entries = keys[order], item[order], place[order]
         self.keys, self.first = np.unique(self.entries[0], return_index=True)
@@ -79,50 +78,28 @@ class Benchmark:
         hit = self.keys[number] == keys[at] if len(self.keys) else np.zeros(len(at), bool)
         return at[hit], number[hit]
 
-    def keep_rare(self, documents: np.ndarray) -> None:
-        """Keep as seeds the sequences that are rare for their item, given how many documents hold each."""
-        keys, item, place = self.entries
-        held = np.repeat(documents, np.diff(self.first))
-        rarest = np.full(len(self.items), np.iinfo(np.int64).max)
-        np.minimum.at(rarest, item, np.maximum(held, 1))
-        seeds = held <= COMMON * rarest[item]
-        self._keep(keys[seeds], item[seeds], place[seeds])
-
-    def matches(self, hashes: np.ndarray, at: np.ndarray, number: np.ndarray) -> dict[int, float]:
-        """The share of each item that one document repeats, by item number."""
+    def matches(self, hashes: np.ndarray, at: np.ndarray, number: np.ndarray, least: float) -> dict[int, float]:
+        """The share of each item that one document repeats, by item number, where it is at least ``least``."""
         counts = self.first[number + 1] - self.first[number]
         entry = np.repeat(self.first[number] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         item, start = self.entries[1][entry], np.repeat(at, counts) - self.entries[2][entry]
         order = np.lexsort((start, item))
         item, start = item[order], start[order]
-        # Seeds of one item whose places agree up to its length belong to one passage.
-        size = np.array([len(x) for x in self.items])[item]
+        # Sequences of one item whose places agree up to its length belong to one passage.
+        size = self.sizes[item]
         cut = np.flatnonzero(np.concatenate([[True], (item[1:] != item[:-1]) | (start[1:] - start[:-1] > size[1:])]))
         shares: dict[int, float] = {}
         for a, b in zip(cut, [*cut[1:], len(item)]):
             words, slack = self.items[item[a]], len(self.items[item[a]]) // 4 + 3
             text = hashes[max(0, start[a] - slack) : start[b - 1] + len(words) + slack]
+            if np.isin(words, text).sum() / len(words) < least:
+                continue
             share = align(words, text) / len(words)
-            shares[item[a]] = max(share, shares.get(item[a], 0))
+            if share >= least:
+                shares[item[a]] = max(share, shares.get(item[a], 0))
         return shares
 
 
-def _count(benchmark):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = benchmark.value
-        total = np.zeros(len(known.keys), np.int64)
-        for batch in batches:
-            for _, _, words in word_chunks(batch.column(0), PUNCTUATION):
-                at, number = known.find(words.hashes())
-                owner = np.searchsorted(words.offsets, at, side="right") - 1
-                inside = at + WIDTH <= words.offsets[owner + 1]
-                pairs = np.unique(owner[inside] * len(known.keys) + number[inside])
-                total += np.bincount(pairs % max(1, len(known.keys)), minlength=len(total))
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), pa.array(total[held], pa.int64())], ["number", "documents"])
-    return run
-
-
 def _align(benchmark, least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = benchmark.value
@@ -136,8 +113,8 @@ def _align(benchmark, least: float):
                     a, b = words.offsets[i], words.offsets[i + 1]
                     mine = (owner == i) & (at + WIDTH <= b)
                     if mine.any():
-                        shares = known.matches(hashes[a:b], at[mine] - a, number[mine])
-                        found += [(batch.column("doc_id")[first + int(i)].as_py(), known.ids[k], s) for k, s in shares.items() if s >= least]
+                        shares = known.matches(hashes[a:b], at[mine] - a, number[mine], least)
+                        found += [(batch.column("doc_id")[first + int(i)].as_py(), known.ids[k], s) for k, s in shares.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                 ["doc_id", "item_id", "similarity"])
@@ -162,11 +139,6 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.5)
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow().sort_by("item_id")
         known = Benchmark(rows["item_id"].to_pylist(), rows["text"].combine_chunks())
-        counted = documents.select("text").mapInArrow(_count(spark.sparkContext.broadcast(known)), "number bigint, documents bigint")
-        totals = counted.groupBy("number").agg(F.sum("documents").alias("documents")).toArrow()
-        held = np.zeros(len(known.keys), np.int64)
-        held[totals["number"].to_numpy()] = totals["documents"].to_numpy()
-        known.keep_rare(held)
         results.append(documents.mapInArrow(
             _align(spark.sparkContext.broadcast(known), least), "doc_id bigint, item_id bigint, similarity double"))
     found = results[0]
