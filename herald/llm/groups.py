@@ -181,7 +181,8 @@ def link_groups(members: DataFrame, payload_of: Callable[[DataFrame], DataFrame]
         .withColumn("root", F.col("item")), payload, comparer))
 
     labelled = inside.join(roots, "item", "left").select("bucket", "size", "item", F.coalesce("root", "item").alias("root"))
-    mixed = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    # A bucket of two was compared in full with its pivot.
+    mixed = labelled.filter("size > 2").groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     apart = labelled.join(mixed.select("bucket"), "bucket")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("item"), blocks).cast("int")
