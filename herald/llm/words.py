@@ -99,11 +99,29 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]] if len(texts) else data[:0], offsets - offsets[0]
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES) -> Words:
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last bytes of characters of scripts that put no spaces between words, and all bytes of their punctuation."""
+    at = np.flatnonzero(data >= 0xE0)
+    a, b, c = data[at], data[at + 1], data[at + 2]
+    marks = ((a == 0xE3) & (b == 0x80) & ((c < 0x85) | (c > 0x87))) | ((a == 0xEF) & (b == 0xBC) & ((c < 0x90) | ((c > 0x99) & (c < 0xA1))))
+    # Kana and Han; Thai and Lao; Burmese; Khmer; rare Han in four bytes.
+    letters = ((a >= 0xE3) & (a <= 0xE9)) | ((a == 0xE0) & (b >= 0xB8) & (b <= 0xBB)) | (
+        (a == 0xE1) & ((b <= 0x82) | (b == 0x9E) | (b == 0x9F))) | ((a == 0xF0) & (b >= 0xA0) & (b <= 0xB3))
+    letters &= ~marks
+    return at[letters], (at + np.where(a >= 0xF0, 3, 2))[letters], (at[marks][:, None] + np.arange(3)).reshape(-1)
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES, characters: bool = False) -> Words:
+    """The words of each text; with ``characters``, each character of a script without spaces is a word."""
     inside = ~separators[data]
+    begins, ends, marks = _unspaced(data) if characters else (np.zeros(0, np.int64),) * 3
+    inside[marks] = False
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
+    first[begins], last[ends] = True, True
+    before, after = begins[begins > 0] - 1, ends[ends < len(data) - 1] + 1
+    last[before], first[after] = inside[before], inside[after]
     filled = offsets[:-1][np.diff(offsets) > 0]
     first[filled] = inside[filled]
     ends_at = offsets[1:][np.diff(offsets) > 0] - 1
@@ -115,7 +133,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
 
 
 def word_chunks(texts: pa.Array, separators: np.ndarray = SPACES, chunk_bytes: int = 1 << 20,
-                chunk_texts: int = 1000) -> Iterator[tuple[int, int, Words]]:
+                chunk_texts: int = 1000, characters: bool = False) -> Iterator[tuple[int, int, Words]]:
     """Yield ``(first, end, words)`` for runs of whole texts of about ``chunk_bytes``.
 
     Memory is bounded by a chunk, or by the longest single text.
@@ -127,5 +145,5 @@ def word_chunks(texts: pa.Array, separators: np.ndarray = SPACES, chunk_bytes: i
     while at < len(texts):
         end = int(np.searchsorted(offsets, offsets[at] + chunk_bytes, side="right")) - 1
         end = min(max(end, at + 1), at + chunk_texts, len(texts))
-        yield at, end, split_words(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at], separators)
+        yield at, end, split_words(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at], separators, characters)
         at = end
