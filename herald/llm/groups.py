@@ -20,6 +20,8 @@ from herald.sources.tables import pin
 
 #: Items of one bucket that are compared with each other, or with as many others, in one go.
 BLOCK = 500
+#: About as many items of one bucket are compared with its pivot in one go.
+SHARE = 64
 
 
 class Forest:
@@ -173,8 +175,9 @@ def link_groups(members: DataFrame, payload_of: Callable[[DataFrame], DataFrame]
     inside = pin(members.join(shared, "bucket"), "buckets")
     payload = pin(payload_of(inside.select("item").distinct()), "payload")
 
-    pairs = inside.filter("item != pivot").select("pivot", "item").distinct().withColumn(
-        "meeting", F.xxhash64("pivot", F.pmod(F.xxhash64("item"), F.lit(64))))
+    # The larger a bucket, the more meetings its items are dealt to.
+    pairs = inside.filter("item != pivot").groupBy("pivot", "item").agg(F.ceil(F.max("size") / SHARE).alias("parts")).withColumn(
+        "meeting", F.xxhash64("pivot", "parts", F.pmod(F.xxhash64("item"), F.col("parts"))))
     leads = pairs.select("meeting", F.col("pivot").alias("item")).distinct()
     roots = components(_meet(
         pairs.select("meeting", "item", F.lit(False).alias("lead")).unionAll(leads.withColumn("lead", F.lit(True)))
