@@ -25,11 +25,11 @@ BLOCK_WORDS = 5_000_000
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def sequences(hashes: np.ndarray) -> np.ndarray:
-    """A hash for the ``WIDTH`` words from each word on."""
-    count = max(0, len(hashes) - WIDTH + 1)
+def sequences(hashes: np.ndarray, width: int = WIDTH) -> np.ndarray:
+    """A hash for the ``width`` words from each word on."""
+    count = max(0, len(hashes) - width + 1)
     joined = np.zeros(count, np.uint64)
-    for k in range(WIDTH):
+    for k in range(width):
         joined = joined * _STEP + hashes[k : k + count]
     return mix(joined)
 
@@ -52,12 +52,17 @@ class Benchmark:
 
     def __init__(self, ids: list[int], texts: pa.Array):
         self.ids, self.items = [], []
-        for first, _, words in word_chunks(texts, PUNCTUATION):
+        #: Items too short for a sequence, by their number of words and the hash of all of them.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for first, _, words in word_chunks(texts, PUNCTUATION, characters=True):
             hashes = words.hashes()
             for i, (a, b) in enumerate(zip(words.offsets, words.offsets[1:])):
                 if b - a >= WIDTH:
                     self.ids.append(ids[first + i])
                     self.items.append(hashes[a:b])
+                elif b > a:
+                    whole = int(sequences(hashes[a:b], b - a)[0])
+                    self.short.setdefault(int(b - a), {}).setdefault(whole, []).append(ids[first + i])
         self.sizes = np.array([len(x) for x in self.items], np.int64)
         found = [sequences(x) for x in self.items]
         keys = np.concatenate([*found, np.zeros(0, np.uint64)])
@@ -78,6 +83,18 @@ class Benchmark:
         hit = self.keys[number] == keys[at] if len(self.keys) else np.zeros(len(at), bool)
         return at[hit], number[hit]
 
+    def find_short(self, hashes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
+        """Each text that holds a short item, with the item's id."""
+        found = set()
+        for width, known in self.short.items():
+            keys = sequences(hashes, width)
+            at = np.flatnonzero(np.isin(keys, np.array(list(known), np.uint64)))
+            owner = np.searchsorted(offsets, at, side="right") - 1
+            inside = at + width <= offsets[owner + 1]
+            held = set(zip(owner[inside].tolist(), keys[at[inside]].tolist()))
+            found |= {(text, item) for text, key in held for item in known[key]}
+        return found
+
     def matches(self, hashes: np.ndarray, at: np.ndarray, number: np.ndarray, least: float) -> dict[int, float]:
         """The share of each item that one document repeats, by item number, where it is at least ``least``."""
         counts = self.first[number + 1] - self.first[number]
@@ -105,8 +122,9 @@ def _align(benchmark, least: float):
         known = benchmark.value
         for batch in batches:
             found: list[tuple[int | None, int, float]] = []
-            for first, _, words in word_chunks(batch.column("text"), PUNCTUATION):
+            for first, _, words in word_chunks(batch.column("text"), PUNCTUATION, characters=True):
                 hashes = words.hashes()
+                found += [(batch.column("doc_id")[first + i].as_py(), item, 1.0) for i, item in known.find_short(hashes, words.offsets)]
                 at, number = known.find(hashes)
                 owner = np.searchsorted(words.offsets, at, side="right") - 1
                 for i in np.unique(owner):
@@ -126,14 +144,15 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.5)
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``.
     Case and punctuation don't matter. ``similarity`` is 1 for a full copy; each word
-    changed, left out or added costs up to two words' share. Null texts, and items of
-    fewer than three words, match nothing. Repeated documents each give their rows;
+    changed, left out or added costs up to two words' share. Items of fewer than
+    three words match only whole. Each character of a script without spaces is a word.
+    Null texts match nothing. Repeated documents each give their rows;
     repeated items count once.
     """
     spark = documents.sparkSession
     items = benchmark.filter("item_id is not null and text is not null").select(F.col("item_id").cast("bigint"), F.lower("text").alias("text")).distinct()
     documents = documents.select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text"))
-    size = items.agg(F.sum(F.size(F.split("text", "\\s+")))).first()[0] or 0
+    size = items.agg(F.sum(F.size(F.split("text", "\\s+")) + F.length(F.regexp_replace("text", "[\\x00-\\u0dff]", "")))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_WORDS))
     results = []
     for block in range(blocks):
