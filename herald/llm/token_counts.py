@@ -45,7 +45,7 @@ def commit(changes: DataFrame, ledger: str, batch: int) -> bool:
     if files.exists(marker):
         return False
     part = f"{batch}-{uuid.uuid4().hex}"
-    differences(changes).coalesce(1).write.parquet(f"{ledger}/parts/{part}")
+    differences(changes).write.parquet(f"{ledger}/parts/{part}")
     try:
         out = files.create(marker, False)
     except Exception:
