@@ -97,3 +97,18 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     from herald.llm.lines import dedup_lines
 
     return dedup_lines(table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of a tenth of the documents, weighted towards the wording of the benchmark."""
+    from herald.llm.target_sampling import draw_like_target
+
+    return draw_like_target(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's length, and the digest of what is left without its repeated passages of 400 bytes and more."""
+    from herald.llm.repeated_passages import without_repeated_passages
+
+    return without_repeated_passages(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
