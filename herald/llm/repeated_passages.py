@@ -31,7 +31,7 @@ KEY = 128
 #: Bytes that are taken in at once.
 PIECE = 1 << 20
 #: Tokens with more differing stretches than this are compared by the hashes of single suffixes, spread over all tasks.
-CROWD = 5_000
+CROWD = 2_000
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
@@ -266,22 +266,18 @@ def repeated_starts(texts: DataFrame, length: int, crowd: int = CROWD) -> DataFr
 
     mixed = met.filter("mixed").select("token", "doc_key", "start", "size", "lead")
     crowds = pin(mixed.groupBy("token").count().filter(F.col("count") > crowd).select("token"), "crowds")
-
-    def pieces(rows: DataFrame) -> DataFrame:
-        wanted = rows.groupBy("doc_key").agg(F.collect_list(F.struct(*rows.columns)).alias("wanted"))
-        return texts.join(wanted, "doc_key").select("text", "wanted").mapInArrow(
-            partial(_cut, length), "token bigint, doc_key bigint, start bigint, size int, lead int, piece binary")
-
-    some = not crowds.isEmpty()
-    few = mixed.join(crowds, "token", "left_anti") if some else mixed
-    found = found.unionAll(pieces(few).repartition("token").sortWithinPartitions("token").mapInArrow(
-        partial(_compare, length), "doc_key bigint, start bigint, size int"))
-    if some:
-        single = pin(pieces(mixed.join(crowds, "token", "left_semi")).mapInArrow(
+    wanted = mixed.groupBy("doc_key").agg(F.collect_list(F.struct(*mixed.columns)).alias("wanted"))
+    pieces = texts.join(wanted, "doc_key").select("text", "wanted").mapInArrow(
+        partial(_cut, length), "token bigint, doc_key bigint, start bigint, size int, lead int, piece binary")
+    if not crowds.isEmpty():
+        pieces = pin(pieces, "pieces")
+        single = pin(pieces.join(crowds, "token", "left_semi").mapInArrow(
             partial(_single_suffixes, length), "one bigint, two bigint, doc_key bigint, start bigint"), "single")
         again = single.groupBy("one", "two").count().filter("count > 1")
         found = found.unionAll(single.join(again, ["one", "two"], "left_semi").select("doc_key", "start", F.lit(1).alias("size")))
-    return found
+        pieces = pieces.join(crowds, "token", "left_anti")
+    return found.unionAll(pieces.repartition("token").sortWithinPartitions("token").mapInArrow(
+        partial(_compare, length), "doc_key bigint, start bigint, size int"))
 
 
 def without_repeated_passages(documents: DataFrame, length: int = 400, crowd: int = CROWD) -> DataFrame:
