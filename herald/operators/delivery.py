@@ -149,12 +149,16 @@ def _fold_into_messages(messages: DataFrame, changes: DataFrame) -> DataFrame:
         "failed_at": F.coalesce(F.col("last_failed_at"), F.col("failed_at")),
         "updated_at": F.when(has, F.col("new_updated_at")).otherwise(F.col("updated_at")),
     }
+    if "new_provider_message_id" not in changes.columns:
+        del replaced["provider_message_id"]
     return joined.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in MESSAGE_COLUMNS])
 
 
-def apply_status_updates(updates: DataFrame, messages: DataFrame) -> DataFrame:
+def apply_status_updates(updates: DataFrame, messages: DataFrame, keep_provider_id: bool = False) -> DataFrame:
     """Fold the ordered status-update log into the message table, with no state guard.
 
+    With ``keep_provider_id``, ``provider_message_id`` stays as stored, whatever the updates hold.
+
     ``status``, ``last_error`` and ``provider_message_id`` take the last
     update's values (NULL included); each ``failed`` update adds one retry;
     ``sent_at``/``failed_at`` take the time of the last update of their own
@@ -181,6 +185,8 @@ def apply_status_updates(updates: DataFrame, messages: DataFrame) -> DataFrame:
         "last_sent_at",
         "last_failed_at",
     )
+    if keep_provider_id:
+        changes = changes.drop("new_provider_message_id")
     return _fold_into_messages(messages, changes)
 
 

@@ -30,3 +30,10 @@ def export_campaigns_json(campaigns: DataFrame, messages: DataFrame) -> DataFram
     )
     text = F.to_json(obj, {"ignoreNullFields": "false"})
     return d.select("id", service_json(text).alias("json"))
+
+
+def export_previews_json(previews: DataFrame) -> DataFrame:
+    """One JSON object per successful preview; a customer's NULL location and product are left out."""
+    customer = F.struct(F.col("customer_id").alias("id"), "first_name", "last_name", "phone", "location", "prefered_product")
+    obj = F.struct("rendered_message", "used_template", customer.alias("customer"))
+    return previews.where("error_code IS NULL").select("request_id", service_json(F.to_json(obj)).alias("json"))

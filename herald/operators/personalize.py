@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herald.functions.text import render_template
+from herald.functions.text import TEMPLATE_TOKENS, is_blank, render_template
 from herald.operators.messages import distinct_messages
 from herald.sources.schemas import MESSAGE_COLUMNS
 
@@ -102,3 +102,28 @@ def personalized_preview(preview_requests: DataFrame, campaigns: DataFrame, cust
         on_success(F.col("location")).alias("location"),
         on_success(F.col("prefered_product")).alias("prefered_product"),
     )
+
+
+def presend_template_check(messages: DataFrame, customers: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Pending messages with at least one problem: ``unknown_placeholder``, ``missing_value`` or ``blank_text``.
+
+    Each campaign's template is taken apart once, before it meets the messages: whether it names an unknown
+    placeholder, and which customer fields it needs. So braces in customer values never count.
+    """
+    known = "|".join(token[1:-1] for token, _ in TEMPLATE_TOKENS)
+    template = F.col("base_template")
+    parsed = campaigns.select(
+        F.col("id").alias("__campaign"), template.alias("campaign_base_template"),
+        template.rlike(rf"\{{(?!(?:{known})\}})[A-Za-z0-9_]+\}}").alias("unknown"),
+        *[template.contains(token).alias(f"needs_{field}") for token, field in TEMPLATE_TOKENS])
+    pending = distinct_messages(messages, ["id", "campaign_id", "customer_id", "status"]).where(F.col("status") == "pending")
+    joined = pending.join(parsed, F.col("campaign_id") == F.col("__campaign")).join(
+        _customer_side(customers), F.col("customer_id") == F.col("__customer"))
+    missing = F.lit(False)
+    for _, field in TEMPLATE_TOKENS:
+        missing = missing | (F.col(f"needs_{field}") & (F.coalesce(f"customer_{field}", F.lit("")) == ""))
+    rendered = joined.withColumn("rendered_message", render_template(F.col("campaign_base_template"), customer_fields_of()))
+    problems = F.array_compact(F.array(
+        F.when(F.col("unknown"), F.lit("unknown_placeholder")), F.when(missing, F.lit("missing_value")),
+        F.when(is_blank(F.col("rendered_message")), F.lit("blank_text"))))
+    return rendered.select("id", "campaign_id", "customer_id", problems.alias("problems"), "rendered_message").where(F.size("problems") > 0)

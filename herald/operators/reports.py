@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herald.functions.ranking import rank_within
@@ -268,3 +268,28 @@ def undeliverable_pending(messages: DataFrame, customers: DataFrame) -> DataFram
         F.col("status") == "pending"
     )
     return pending.join(bad, "customer_id", "inner").select("id", "campaign_id", "customer_id", "phone")
+
+
+def _segment(text: str) -> Column:
+    """Lower case, without white space around it; NULL counts as ''."""
+    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?U)\A\s+|\s+\z", "")
+
+
+def audience_segments(customers: DataFrame, messages: DataFrame) -> DataFrame:
+    """Size and reach of every segment of customers by location and preferred product."""
+    m = distinct_messages(messages, ["id", "customer_id", "status"]).groupBy(F.col("customer_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("messages"), *[F.count_if(F.col("status") == s).alias(s) for s in ("sent", "failed")])
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    return customers.select("id", *[_segment(c).alias(c) for c in ("location", "prefered_product")]).join(m, "id", "left").groupBy(
+        "location", "prefered_product").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("messages").alias("contacted"), F.count_if(F.col("sent") > 0).alias("reached"),
+        total("messages"), total("sent"), total("failed"))
+
+
+def retry_yield_by_error(attempts: DataFrame) -> DataFrame:
+    """For each error text: failures, those tried again, and those whose next attempt succeeded."""
+    rows = attempts.select("outbound_message_id", "attempt_seq", "ok", "error").distinct()
+    following = Window.partitionBy("outbound_message_id").orderBy("attempt_seq")
+    ok = F.coalesce("ok", F.lit(False))
+    return rows.select("error", ok.alias("ok"), F.lead(ok).over(following).alias("next_ok")).where("NOT ok").groupBy("error").agg(
+        F.count(F.lit(1)).alias("failures"), F.count("next_ok").alias("retried"), F.count_if("next_ok").alias("recovered"))

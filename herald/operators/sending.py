@@ -20,6 +20,7 @@ from herald.functions.timefmt import ntz_literal
 from herald.operators.campaigns import is_due
 from herald.operators.messages import distinct_messages
 from herald.sources.schemas import MESSAGE_COLUMNS
+from herald.sources.tables import pin
 
 RETRY_IDLE = "INTERVAL 5 MINUTES"
 
@@ -43,6 +44,12 @@ def pending_messages(messages: DataFrame, limit: int | None = None, offset: int
     return ranked.where(keep).select(*MESSAGE_COLUMNS, "rank")
 
 
+def due_for_retry(as_of: dt.datetime, max_retries: int = 3) -> Column:
+    """Failed, under the retry limit and idle for more than five minutes."""
+    return (F.col("status") == "failed") & (F.col("retry_count") < max_retries) & (
+        F.col("updated_at") < ntz_literal(as_of) - F.expr(RETRY_IDLE))
+
+
 def retry_candidates(messages: DataFrame, as_of: dt.datetime, max_retries: int = 3, limit: int | None = None,
                      offset: int = 0) -> DataFrame:
     """Failed messages under the retry limit, idle for more than five minutes (or never touched)."""
@@ -65,6 +72,13 @@ def encode_send_queue(messages: DataFrame) -> DataFrame:
     return pending.select(F.col("id").alias("outbound_message_id"), payload(F.col("id")).alias("value"))
 
 
+def due_messages(campaigns: DataFrame, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """``id, campaign_id, created_at`` of every pending message of a campaign that is scheduled and due."""
+    due = campaigns.where(is_due(as_of)).select(F.col("id").alias("campaign_id"))
+    pending = distinct_messages(messages, ["id", "campaign_id", "status", "created_at"]).where(F.col("status") == "pending")
+    return pending.join(due, "campaign_id", "left_semi").drop("status")
+
+
 def release_due_messages(campaigns: DataFrame, messages: DataFrame, as_of: dt.datetime,
                          limit: int | None = None) -> DataFrame:
     """Pending messages of every due campaign, oldest first per campaign, with payloads.
@@ -72,11 +86,7 @@ def release_due_messages(campaigns: DataFrame, messages: DataFrame, as_of: dt.da
     Without ``limit`` every pending message of a due campaign is released; a
     limit keeps the first ``limit`` per campaign.
     """
-    due = campaigns.where(is_due(as_of)).select(F.col("id").alias("campaign_id"))
-    pending = distinct_messages(messages, ["id", "campaign_id", "status", "created_at"]).where(
-        F.col("status") == "pending"
-    )
-    released = pending.join(due, "campaign_id", "left_semi")
+    released = due_messages(campaigns, messages, as_of)
     ranked = rank_within(released, ["campaign_id"], ["created_at", "id"], rank_col="position")
     if limit is not None:
         ranked = ranked.where(F.col("position") <= F.lit(limit))
@@ -91,9 +101,8 @@ def release_due_messages(campaigns: DataFrame, messages: DataFrame, as_of: dt.da
 def check_requests(requests: DataFrame, campaigns: DataFrame, customers: DataFrame) -> DataFrame:
     """Each request with the facts its guards need, judged against the tables as given.
 
-    Adds ``is_empty``, ``campaign_found``, ``campaign_status``, ``scheduled_at``,
-    ``base_template`` and ``unknown_customer`` (some element, a NULL included,
-    matches no customer).
+    Adds ``is_empty``, ``campaign_found``, ``campaign_status``, ``scheduled_at``
+    and ``unknown_customer`` (some element, a NULL included, matches no customer).
     """
     elements = requests.select("request_id", F.explode("customer_ids").alias("__cid"))
     known = customers.select(F.col("id").alias("__known"))
@@ -106,7 +115,6 @@ def check_requests(requests: DataFrame, campaigns: DataFrame, customers: DataFra
         F.col("id").alias("__campaign"),
         F.col("status").alias("campaign_status"),
         "scheduled_at",
-        "base_template",
     )
     return (
         requests.join(unknown, "request_id", "left")
@@ -117,7 +125,6 @@ def check_requests(requests: DataFrame, campaigns: DataFrame, customers: DataFra
             F.col("__campaign").isNotNull().alias("campaign_found"),
             "campaign_status",
             "scheduled_at",
-            "base_template",
             F.coalesce(F.col("unknown_customer"), F.lit(False)).alias("unknown_customer"),
         )
     )
@@ -148,11 +155,11 @@ def _new_pairs(accepted: DataFrame, messages: DataFrame) -> DataFrame:
     when the requests are few.
     """
     pairs = accepted.select(
-        "request_id", "campaign_id", "requested_at", "base_template",
+        "request_id", "campaign_id", "requested_at",
         F.explode(F.array_distinct("customer_ids")).alias("customer_id"),
     )
     first = pairs.groupBy("campaign_id", "customer_id").agg(
-        F.min_by(F.struct("request_id", "requested_at", "base_template"), "request_id").alias("__r")
+        F.min_by(F.struct("request_id", "requested_at"), "request_id").alias("__r")
     )
     keys = ["campaign_id", "customer_id"]
     existing = messages.select(*keys).join(first.select(*keys), keys, "left_semi").distinct()
@@ -161,20 +168,27 @@ def _new_pairs(accepted: DataFrame, messages: DataFrame) -> DataFrame:
         *keys,
         F.col("__r.request_id").alias("request_id"),
         F.col("__r.requested_at").alias("requested_at"),
-        F.col("__r.base_template").alias("base_template"),
     )
 
 
-def new_message_rows(pairs: DataFrame, messages: DataFrame, order: list[str], created_at: Column) -> DataFrame:
-    """Pending message rows for new pairs, with ids above every existing id."""
+def new_message_rows(pairs: DataFrame, messages: DataFrame, order: list[str], created_at: Column,
+                     campaigns: DataFrame | None = None) -> DataFrame:
+    """Pending message rows for new pairs, with ids above every existing id.
+
+    Their text is the template in ``campaigns``, joined to the numbered rows so that it doesn't travel
+    with them, or else the pairs' own ``content``.
+    """
     floor = messages.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = assign_new_ids(pairs, order, floor, id_col="id")
+    if campaigns is not None:
+        templates = campaigns.select(F.col("id").alias("campaign_id"), F.col("base_template").alias("content"))
+        numbered = numbered.join(templates, "campaign_id")
     return numbered.select(
         "id",
         "campaign_id",
         "customer_id",
         F.lit("pending").alias("status"),
-        F.col("base_template").alias("rendered_content"),
+        F.col("content").alias("rendered_content"),
         F.lit(None).cast("string").alias("last_error"),
         F.lit(0).cast("int").alias("retry_count"),
         F.lit(None).cast("string").alias("provider_message_id"),
@@ -196,7 +210,7 @@ def fan_out(requests: DataFrame, messages: DataFrame, campaigns: DataFrame, cust
     c = check_requests(requests, campaigns, customers)
     accepted = c.where(~F.col("is_empty") & F.col("campaign_found") & ~F.col("unknown_customer"))
     fresh = _new_pairs(accepted, messages)
-    return new_message_rows(fresh, messages, ["request_id", "customer_id"], F.col("requested_at"))
+    return new_message_rows(fresh, messages, ["request_id", "customer_id"], F.col("requested_at"), campaigns)
 
 
 def fan_out_audience(campaigns: DataFrame, customers: DataFrame, messages: DataFrame, campaign_id: int,
@@ -206,15 +220,46 @@ def fan_out_audience(campaigns: DataFrame, customers: DataFrame, messages: DataF
     ``location`` NULL chooses every customer; otherwise exact equality.
     """
     chosen = customers if location is None else customers.where(F.col("location") == F.lit(location))
-    campaign = campaigns.where(F.col("id") == F.lit(campaign_id)).select(
-        F.col("id").alias("campaign_id"), "base_template"
-    )
+    return _audience_rows(chosen.select(F.col("id").alias("customer_id")), campaigns, messages, campaign_id, as_of, campaigns)
+
+
+def _audience_rows(chosen: DataFrame, campaigns: DataFrame, messages: DataFrame, campaign_id: int, as_of: dt.datetime,
+                   templates: DataFrame | None = None) -> DataFrame:
+    """New messages of one campaign for the chosen customers without one; none if the campaign doesn't exist."""
     # Campaign ids are unique, so the broadcast side holds at most one row.
-    targets = chosen.select(F.col("id").alias("customer_id"), F.lit(campaign_id).cast("bigint").alias("campaign_id"))
-    targets = targets.join(F.broadcast(campaign), "campaign_id", "inner")
+    campaign = campaigns.where(F.col("id") == F.lit(campaign_id)).select(F.col("id").alias("campaign_id"))
+    targets = chosen.withColumn("campaign_id", F.lit(campaign_id).cast("bigint")).join(F.broadcast(campaign), "campaign_id")
     have = messages.where(F.col("campaign_id") == F.lit(campaign_id)).select("customer_id").distinct()
     fresh = targets.join(have, "customer_id", "left_anti")
-    return new_message_rows(fresh, messages, ["customer_id"], ntz_literal(as_of))
+    return new_message_rows(fresh, messages, ["customer_id"], ntz_literal(as_of), templates)
+
+
+def fan_out_personalized(campaigns: DataFrame, customers: DataFrame, messages: DataFrame, campaign_id: int,
+                         audience: Column, content: Column, as_of: dt.datetime) -> DataFrame:
+    """New pending messages for one campaign and every customer who meets ``audience``, each with its own ``content``.
+
+    Both are expressions over the columns of ``customers``. A NULL condition chooses nobody; a NULL
+    text of a chosen customer is an error, raised before any row is made.
+    """
+    chosen = customers.where(audience).select(F.col("id").alias("customer_id"), content.cast("string").alias("content"))
+    without = chosen.where("content IS NULL").select("customer_id").limit(1).collect()
+    if without and not campaigns.where(F.col("id") == F.lit(campaign_id)).isEmpty():
+        raise ValueError(f"the content is NULL for customer {without[0][0]}")
+    return _audience_rows(chosen, campaigns, messages, campaign_id, as_of)
+
+
+def stranded_messages(messages: DataFrame, campaigns: DataFrame, payloads: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Pending messages of ``sending`` campaigns that neither the queue nor the attempt log has seen.
+
+    ``payloads`` are decoded queue payloads with ``outbound_message_id`` and ``malformed``.
+    """
+    sending = campaigns.where(F.col("status") == "sending").select(F.col("id").alias("campaign_id"))
+    pending = distinct_messages(messages, ["id", "campaign_id", "status"]).where(F.col("status") == "pending").join(
+        sending, "campaign_id", "left_semi")
+    queued = payloads.where(~F.col("malformed")).select(F.col("outbound_message_id").alias("id")).distinct()
+    tried = attempts.select(F.col("outbound_message_id").alias("id")).distinct()
+    return pending.join(queued, "id", "left_anti").join(tried, "id", "left_anti").select(
+        F.col("id").alias("outbound_message_id"), "campaign_id", payload(F.col("id")).alias("value"))
 
 
 def send_campaigns(requests: DataFrame, campaigns: DataFrame, customers: DataFrame, messages: DataFrame,
@@ -247,10 +292,11 @@ def send_campaigns(requests: DataFrame, campaigns: DataFrame, customers: DataFra
         .when(~_status_allows_send(F.col("campaign_status")) | superseded, F.lit("INVALID_CAMPAIGN_STATUS"))
         .when(F.col("unknown_customer"), F.lit("CAMPAIGN_SEND_FAILED"))
     )
-    judged = c.withColumn("error_code", error).withColumn("immediate", immediate)
+    # The report, the new rows and the moved campaigns all start from the judged requests.
+    judged = pin(c.withColumn("error_code", error).withColumn("immediate", immediate), "requests")
     accepted = judged.where(F.col("error_code").isNull())
     fresh = _new_pairs(accepted, messages)
-    new_rows = new_message_rows(fresh, messages, ["request_id", "customer_id"], F.col("requested_at"))
+    new_rows = new_message_rows(fresh, messages, ["request_id", "customer_id"], F.col("requested_at"), campaigns)
     queued = new_rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("__added"))
     report = judged.join(queued, "request_id", "left").select(
         "request_id",

@@ -10,10 +10,14 @@ applying a log in several batches gives the same table as applying it at once.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herald.functions.text import phone_is_well_formed
+from herald.functions.timefmt import ntz_literal
 from herald.operators.messages import distinct_messages
 from herald.sources.schemas import CUSTOMER_COLUMNS, MAX_TEXT_LENGTH
 
@@ -32,11 +36,8 @@ def _latest_non_null(field: str, when: Column) -> Column:
 def _apply(customers: DataFrame, latest: DataFrame, fields: list[str]) -> DataFrame:
     """Left-join per-customer latest values; a field with no change keeps its value."""
     joined = customers.join(latest.withColumnRenamed("id", "__id"), F.col("id") == F.col("__id"), "left")
-    out = [
-        F.when(F.col(f"__new_{c}").isNotNull(), F.col(f"__new_{c}.v")).otherwise(F.col(c)).alias(c)
-        if c in fields else F.col(c)
-        for c in CUSTOMER_COLUMNS
-    ]
+    changed = with_changes(fields)
+    out = [changed.get(c, F.col(c)).alias(c) for c in CUSTOMER_COLUMNS]
     return joined.select(*out, F.col("__id").isNotNull().alias("changed"))
 
 
@@ -99,6 +100,46 @@ def cascade_delete(customers: DataFrame, messages: DataFrame, send_jobs: DataFra
     return report, next_customers, next_messages.select(*messages.columns), next_jobs.select(*send_jobs.columns)
 
 
+def delete_campaigns(campaigns: DataFrame, messages: DataFrame, send_jobs: DataFrame,
+                     created_before: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Remove campaigns created before a time, their messages, and the jobs of either.
+
+    Returns (report of (kind, id), next campaigns, next messages, next jobs).
+    """
+    old = F.col("created_at") < ntz_literal(created_before)
+    gone = campaigns.where(old).select(F.col("id").alias("campaign_id"))
+    dead_messages = distinct_messages(messages, ["id", "campaign_id"]).join(gone, "campaign_id", "left_semi").select("id")
+    of_campaign = send_jobs.join(gone, "campaign_id", "left_semi").select("id")
+    of_message = send_jobs.join(dead_messages.select(F.col("id").alias("outbound_message_id")), "outbound_message_id", "left_semi").select("id")
+    dead_jobs = of_campaign.union(of_message).distinct()
+    report = (
+        gone.select(F.lit("campaign").alias("kind"), F.col("campaign_id").alias("id"))
+        .unionByName(dead_messages.select(F.lit("message").alias("kind"), "id"))
+        .unionByName(dead_jobs.select(F.lit("send_job").alias("kind"), "id"))
+    )
+    return (report, campaigns.where(~old), messages.join(gone, "campaign_id", "left_anti").select(*messages.columns),
+            send_jobs.join(dead_jobs, "id", "left_anti").select(*send_jobs.columns))
+
+
+def latest_changes(changes: DataFrame, key: str) -> DataFrame:
+    """What the changes of each ``key`` come to when applied in ``seq`` order.
+
+    One struct per customer field (NULL where nothing touches it) and ``__deleted``.
+    """
+    is_patch = F.col("op") == "patch"
+    touches_product = (is_patch & F.col("prefered_product").isNotNull()) | (F.col("op") == "set_product")
+    return changes.groupBy(key).agg(
+        *[_latest_non_null(c, is_patch & F.col(c).isNotNull()).alias(f"__new_{c}") for c in PATCH_FIELDS[:-1]],
+        _latest_non_null("prefered_product", touches_product).alias("__new_prefered_product"),
+        F.bool_or(F.col("op") == "delete").alias("__deleted"),
+    )
+
+
+def with_changes(fields: Iterable[str]) -> dict[str, Column]:
+    """Each customer field after the joined ``latest_changes``."""
+    return {c: F.when(F.col(f"__new_{c}").isNotNull(), F.col(f"__new_{c}.v")).otherwise(F.col(c)) for c in fields}
+
+
 def apply_change_log(customers: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replay a change log as if applied one change at a time in ``seq`` order.
 
@@ -109,13 +150,7 @@ def apply_change_log(customers: DataFrame, changes: DataFrame) -> tuple[DataFram
     Returns (next customers, deleted ids).
     """
     known = _existing(changes.where(F.col("op").isin("patch", "set_product", "delete")), customers)
-    is_patch = F.col("op") == "patch"
-    touches_product = (is_patch & F.col("prefered_product").isNotNull()) | (F.col("op") == "set_product")
-    latest = known.groupBy("id").agg(
-        *[_latest_non_null(c, is_patch & F.col(c).isNotNull()).alias(f"__new_{c}") for c in PATCH_FIELDS[:-1]],
-        _latest_non_null("prefered_product", touches_product).alias("__new_prefered_product"),
-        F.bool_or(F.col("op") == "delete").alias("__deleted"),
-    )
+    latest = latest_changes(known, "id")
     deleted = latest.where("__deleted").select("id")
     survivors = latest.where(~F.col("__deleted")).drop("__deleted")
     nxt = _apply(customers, survivors, list(PATCH_FIELDS)).drop("changed").join(deleted, "id", "left_anti")

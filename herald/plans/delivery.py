@@ -31,3 +31,11 @@ def apply_status_updates(spark: SparkSession, source_dir: str, out_dir: str | No
     c = Catalog(spark, source_dir)
     nxt = dv.apply_status_updates(c.table("status_updates"), c.table("outbound_messages"))
     return write_and_read(nxt, os.path.join(target, "outbound_messages"), MESSAGES)
+
+
+def set_message_status(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same without touching the provider's message ids."""
+    target = output_folder(spark, "set_message_status", out_dir)
+    c = Catalog(spark, source_dir)
+    nxt = dv.apply_status_updates(c.table("status_updates"), c.table("outbound_messages"), keep_provider_id=True)
+    return write_and_read(nxt, os.path.join(target, "outbound_messages"), MESSAGES)

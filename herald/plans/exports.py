@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herald.operators import exports as ex
-from herald.sources.tables import Catalog, output_folder
+from herald.operators.personalize import personalized_preview
+from herald.sources.tables import Catalog, output_folder, write_and_read
 
 
 def _write_lines(df: DataFrame, path: str) -> DataFrame:
@@ -31,3 +32,14 @@ def export_campaigns_json(spark: SparkSession, source_dir: str, out_dir: str | N
     c = Catalog(spark, source_dir)
     rows = ex.export_campaigns_json(c.table("campaigns"), c.table("outbound_messages"))
     return _write_lines(rows, os.path.join(target, "campaigns"))
+
+
+def export_previews_json(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every successful preview as a JSON line under ``<out>/previews``."""
+    target = output_folder(spark, "export_previews_json", out_dir)
+    c = Catalog(spark, source_dir)
+    previews = personalized_preview(c.table("preview_requests"), c.table("campaigns"), c.table("customers"))
+    # The lines don't carry the request's id, so the rows are kept beside them.
+    rows = write_and_read(ex.export_previews_json(previews), os.path.join(target, "requests"))
+    rows.select("json").write.mode("errorifexists").text(os.path.join(target, "previews"))
+    return rows

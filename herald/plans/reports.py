@@ -7,14 +7,16 @@ are the everyday settings. The returned DataFrame is lazy.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herald.operators import campaigns as cops
 from herald.operators import messages as mops
+from herald.operators import planning as pl
 from herald.operators import reports as rops
-from herald.sources.tables import Catalog
+from herald.sources.tables import Catalog, output_folder, write_and_read
 
 AS_OF = dt.datetime(2024, 2, 1)
 
@@ -162,3 +164,34 @@ def undeliverable_pending(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pending messages whose customer's phone breaks the phone rule."""
     c = Catalog(spark, source_dir)
     return rops.undeliverable_pending(c.table("outbound_messages"), c.table("customers"))
+
+
+def audience_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size and reach of every audience segment, by location and preferred product."""
+    c = Catalog(spark, source_dir)
+    return rops.audience_segments(c.table("customers"), c.table("outbound_messages"))
+
+
+def retry_yield_by_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often the next attempt succeeds after each provider error."""
+    return rops.retry_yield_by_error(Catalog(spark, source_dir).table("delivery_attempts"))
+
+
+def sms_cost_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SMS parts that each campaign's pending messages will be billed for."""
+    c = Catalog(spark, source_dir)
+    return pl.sms_cost_forecast(c.table("outbound_messages"), c.table("customers"), c.table("campaigns"))
+
+
+def plan_send_days(spark: SparkSession, source_dir: str, as_of: dt.datetime = dt.datetime(2024, 2, 1), max_per_day: int = 1) -> DataFrame:
+    """The day on which each pending message goes out under a daily limit per customer."""
+    c = Catalog(spark, source_dir)
+    return pl.plan_send_days(c.table("outbound_messages"), c.table("customers"), c.table("campaigns"), as_of, max_per_day)
+
+
+def sent_text_archive(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write what each successful delivery said, and to which phone, to ``<out>/sent_texts``."""
+    target = output_folder(spark, "sent_text_archive", out_dir)
+    c = Catalog(spark, source_dir)
+    rows = pl.sent_text_archive(*(c.table(n) for n in ("delivery_attempts", "outbound_messages", "campaigns", "customers", "customer_patches")))
+    return write_and_read(rows, os.path.join(target, "sent_texts"))

@@ -12,13 +12,17 @@ import datetime as dt
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herald.functions.ranking import assign_new_ids
+from herald.functions.timefmt import ntz_literal
 from herald.operators import campaigns as cops
 from herald.operators import personalize as pz
 from herald.operators import sending as snd
 from herald.sources.intake import campaign_status_requests
+from herald.sources.queue import decode_payloads
+from herald.sources.schemas import QUEUE_PAYLOADS
 from herald.sources.tables import Catalog, output_folder, write_and_read, write_parquet
 
 AS_OF = dt.datetime(2024, 2, 1)
@@ -179,6 +183,48 @@ def send_campaigns(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS
     return report
 
 
+def fan_out_personalized(spark: SparkSession, source_dir: str, campaign_id: int = 3,
+                         audience: Column | str = "location IS NOT NULL AND prefered_product IS NOT NULL",
+                         content: Column | str = "concat('Test message for ', firstname, ' ', lastname)",
+                         as_of: dt.datetime = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """New pending messages of one campaign for every customer who meets a condition, each with its own text.
+
+    Condition and text are columns or SQL expressions over the customer table. The new rows are appended as
+    ``<out>/outbound_messages``; a NULL text fails the job before anything is written.
+    """
+    target = output_folder(spark, "fan_out_personalized", out_dir)
+    c = Catalog(spark, source_dir)
+    audience, content = (F.expr(x) if isinstance(x, str) else x for x in (audience, content))
+    new_rows = snd.fan_out_personalized(c.table("campaigns"), c.table("customers"), c.table("outbound_messages"), campaign_id,
+                                        audience, content, as_of)
+    return write_and_read(new_rows, os.path.join(target, "outbound_messages"))
+
+
+def requeue_stranded_messages(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF,
+                              out_dir: str | None = None, catalog: Catalog | None = None) -> DataFrame:
+    """Queue the pending messages of campaigns already sending that the queue has never held.
+
+    The queue is read back as the table ``queue_payloads``; the new payloads are its next part
+    (``<out>/queue_payloads``), numbered above its last. With that part appended, a rerun finds nothing.
+    """
+    target = output_folder(spark, "requeue_stranded_messages", out_dir)
+    c = catalog or Catalog(spark, source_dir)
+    queue = c.table("queue_payloads")
+    stranded = snd.stranded_messages(c.table("outbound_messages"), c.table("campaigns"), decode_payloads(queue.select("value")),
+                                     c.table("delivery_attempts"))
+    last = queue.select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
+    rows = assign_new_ids(stranded, ["outbound_message_id"], last, "seq").withColumn("enqueued_at", ntz_literal(as_of))
+    rows = write_and_read(rows, os.path.join(target, "stranded"))
+    write_parquet(rows.select(*QUEUE_PAYLOADS.fieldNames()), os.path.join(target, "queue_payloads"))
+    return rows.select("outbound_message_id", "campaign_id", "value")
+
+
+def presend_template_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pending messages whose text would go out wrong, with what is wrong about it."""
+    c = Catalog(spark, source_dir)
+    return pz.presend_template_check(c.table("outbound_messages"), c.table("customers"), c.table("campaigns"))
+
+
 def next_message_paths(catalog: Catalog, out_dir: str) -> list[str]:
     """The message table after a fan-out: the old version plus the appended part."""
     return catalog.paths("outbound_messages") + [os.path.join(out_dir, "outbound_messages")]

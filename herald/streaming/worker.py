@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from herald.operators.delivery import record_attempts
 from herald.operators.messages import distinct_messages
 from herald.operators.personalize import customer_fields_of, enrich
 from herald.sources.schemas import DELIVERY_ATTEMPTS, MAX_ATTEMPTS, MESSAGES, QUEUE_PAYLOADS
-from herald.sources.tables import Catalog, read_stream_typed, write_and_read
+from herald.sources.tables import Catalog, matching_paths, read_stream_typed, write_and_read
 from herald.streaming.queue import ENRICHED, decode_once, personalize_accepted, schema_of
 from herald.streaming.sinks import BatchOutputs, run_available
 
@@ -51,39 +52,58 @@ class DryRunSender:
         return f"dry-run-{message_id}", None
 
 
-def _calls(batches: Iterator[pd.DataFrame], sender: Sender) -> Iterator[pd.DataFrame]:
-    """Make the calls for deliveries sorted by message and order."""
-    current, retries = None, 0
-    for pdf in batches:
-        out = []
-        for mid, delivery, phone, content, stored in zip(
-            pdf["outbound_message_id"], pdf["delivery"], pdf["customer_phone"], pdf["rendered_message"], pdf["retry_count"],
-        ):
-            if mid != current:
-                current, retries = mid, int(stored)
-            for call in range(max(1, MAX_ATTEMPTS - retries)):
-                try:
-                    provider, error = sender(phone, content, int(mid))
-                except Exception as exc:  # a failing sender is a failed attempt
-                    provider, error = None, str(exc) or type(exc).__name__
-                ok = error is None
-                out.append((int(mid), int(delivery), call, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                            ok, provider if ok else None, None if ok else str(error)))
-                if ok:
-                    break
-                retries += 1
-        yield pd.DataFrame(out, columns=CALLS.fieldNames())
-
-
-def deliver_rows(rows: DataFrame, sender: Sender, tasks: int | None = None) -> DataFrame:
+def _attempt(sender: Sender, message_id: int, phone: str, content: str) -> tuple:
+    """One sender call as ``(attempted_at, ok, provider_message_id, error)``."""
+    try:
+        provider, error = sender(phone, content, message_id)
+    except Exception as exc:  # a failing sender is a failed attempt
+        provider, error = None, str(exc) or type(exc).__name__
+    ok = error is None
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ok, provider if ok else None, None if ok else str(error)
+
+
+def _deliver_message(sender: Sender, message_id: int, deliveries: list[tuple], retries: int) -> tuple[list[tuple], int]:
+    """All deliveries of one message in order: its calls, and the retry count they leave."""
+    calls = []
+    for delivery, phone, content in deliveries:
+        for call in range(max(1, MAX_ATTEMPTS - retries)):
+            attempt = _attempt(sender, message_id, phone, content)
+            calls.append((message_id, delivery, call, *attempt))
+            if attempt[1]:
+                break
+            retries += 1
+    return calls, retries
+
+
+def _calls(batches: Iterator[pd.DataFrame], sender: Sender, at_once: int) -> Iterator[pd.DataFrame]:
+    """Make the calls for deliveries sorted by message and order, for up to ``at_once`` messages at a time."""
+    last, left = None, 0
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        for pdf in batches:
+            jobs = []
+            for mid, rows in pdf.groupby("outbound_message_id", sort=False):
+                # A message whose deliveries span two batches goes on with the count it had.
+                retries = left if mid == last else int(rows["retry_count"].iloc[0])
+                deliveries = list(zip(rows["delivery"].astype(int), rows["customer_phone"], rows["rendered_message"]))
+                jobs.append((int(mid), pool.submit(_deliver_message, sender, int(mid), deliveries, retries)))
+            out = []
+            for mid, job in jobs:
+                calls, left = job.result()
+                out += calls
+                last = mid
+            yield pd.DataFrame(out, columns=CALLS.fieldNames())
+
+
+def deliver_rows(rows: DataFrame, sender: Sender, tasks: int | None = None, calls_at_once: int = 1) -> DataFrame:
     """Make the sender calls for ``rows`` (``outbound_message_id``, ``delivery``, ``customer_phone``,
     ``rendered_message``, ``retry_count``); one row per call.
 
     ``tasks`` is the number of tasks that share the messages, by default four for
-    each core: at most one call per core is in flight, and a lost task repeats few.
+    each core, so that a lost task repeats few calls. A task has calls for up to ``calls_at_once``
+    messages in flight, as a call mostly waits; more than one needs a sender that threads can share.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _calls(batches, sender)
+        return _calls(batches, sender, calls_at_once)
 
     count = tasks or 4 * rows.sparkSession.sparkContext.defaultParallelism
     spread = rows.repartition(count, "outbound_message_id").sortWithinPartitions("outbound_message_id", "delivery")
@@ -96,6 +116,13 @@ def numbered_attempts(calls: DataFrame, last: int = 0) -> DataFrame:
     return numbered.select(*DELIVERY_ATTEMPTS.fieldNames())
 
 
+def last_attempt(catalog: Catalog) -> int:
+    """The highest number in the attempt log, 0 without one; new attempts are numbered above it."""
+    if not any(matching_paths(catalog.spark, path) for path in catalog.paths("delivery_attempts")):
+        return 0
+    return catalog.table("delivery_attempts").agg(F.max("attempt_seq")).first()[0] or 0
+
+
 def rendered_pending(messages: DataFrame, customers: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Pending messages with the phone and text to send."""
     pending = distinct_messages(messages, ["id", "campaign_id", "customer_id", "status", "retry_count"]).where(
@@ -112,17 +139,20 @@ def rendered_pending(messages: DataFrame, customers: DataFrame, campaigns: DataF
 
 
 def deliver(spark: SparkSession, source_dir: str, out_dir: str, sender: Sender | None = None,
-            send_tasks: int | None = None) -> DataFrame:
-    """Deliver every pending message once through ``sender``; returns the attempts written to ``<out>/attempts``."""
+            send_tasks: int | None = None, calls_at_once: int = 1) -> DataFrame:
+    """Deliver every pending message once through ``sender``; returns the attempts written to ``<out>/attempts``.
+
+    They are numbered above the attempt log, so that they can be appended to it.
+    """
     c = Catalog(spark, source_dir)
     rows = rendered_pending(c.table("outbound_messages"), c.table("customers"), c.table("campaigns"))
-    calls = write_and_read(deliver_rows(rows, sender or DryRunSender(), send_tasks), os.path.join(out_dir, "calls"), CALLS)
-    return write_and_read(numbered_attempts(calls), os.path.join(out_dir, "attempts"), DELIVERY_ATTEMPTS)
+    calls = write_and_read(deliver_rows(rows, sender or DryRunSender(), send_tasks, calls_at_once), os.path.join(out_dir, "calls"), CALLS)
+    return write_and_read(numbered_attempts(calls, last_attempt(c)), os.path.join(out_dir, "attempts"), DELIVERY_ATTEMPTS)
 
 
 def delivery_worker_stream(spark: SparkSession, source_dir: str, out_dir: str, sender: Sender | None = None,
                            queue_path: str | None = None, max_files_per_trigger: int | None = None,
-                           send_tasks: int | None = None) -> DataFrame:
+                           send_tasks: int | None = None, calls_at_once: int = 1) -> DataFrame:
     """The whole worker over the queue read as a stream.
 
     Each micro-batch decodes its payloads, enriches and renders the accepted
@@ -154,9 +184,9 @@ def delivery_worker_stream(spark: SparkSession, source_dir: str, out_dir: str, s
             outputs.write(deliver_rows(rows.select(
                 "outbound_message_id", F.col("seq").alias("delivery"), "customer_phone", "rendered_message",
                 (F.col("retry_count") + F.coalesce("failures", F.lit(0))).alias("retry_count"),
-            ), send, send_tasks), "calls", batch_id)
+            ), send, send_tasks, calls_at_once), "calls", batch_id)
         if not outputs.committed("attempts", batch_id):
-            last = earlier.agg(F.max("attempt_seq")).first()[0] or 0
+            last = earlier.agg(F.max("attempt_seq")).first()[0] or last_attempt(catalog)
             outputs.write(numbered_attempts(outputs.read_batch("calls", CALLS, batch_id), last), "attempts", batch_id)
         rejects = decoded.where("reject_reason IS NOT NULL").select("seq", "value", "reject_reason").unionByName(
             enriched.where(~F.col("found")).select("seq", "value", F.lit("not_found").alias("reject_reason"))
