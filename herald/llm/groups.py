@@ -118,9 +118,45 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _compare(comparer: Comparer):
+#: Takes rows of many meetings and, for each, the number of its meeting's leading row; returns which may be linked to that.
+Likely = Callable[[pa.Table, np.ndarray], np.ndarray]
+
+
+def _sift(batches: Iterator[pa.RecordBatch], likely: Likely) -> Iterator[pa.RecordBatch]:
+    """Leave out what can't be linked to the only leading row of its meeting, many meetings at a time."""
+    held: list[pa.RecordBatch] = []
+
+    def sifted(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(rows).combine_chunks()
+        meetings, leads = table["meeting"].to_numpy(), table["lead"].to_numpy()
+        number = np.cumsum(np.append(True, meetings[1:] != meetings[:-1])) - 1
+        count = np.bincount(number, leads)
+        first = np.zeros(len(count), np.int64)
+        first[number[leads]] = np.flatnonzero(leads)
+        single = (count == 1)[number]
+        keep = ~single | likely(table, first[number])
+        # A leading row that is left alone has nothing to do.
+        others = np.bincount(number[keep & ~leads], minlength=len(count)) > 0
+        yield from table.filter(pa.array(keep & (~single | others[number]))).to_batches()
+
+    for batch in batches:
+        if len(batch) < 2:
+            held.append(batch)
+            continue
+        keys = batch.column("meeting").to_numpy()
+        # The last meeting may go on in the next batch.
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut:
+            yield from sifted([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if sum(map(len, held)):
+        yield from sifted(held)
+
+
+def _compare(comparer: Comparer, likely: Likely | None = None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _meetings(batches):
+        for table in _meetings(_sift(batches, likely) if likely else batches):
             table = table.combine_chunks()
             items, leads = table["item"].to_numpy(), table["lead"].to_numpy()
             others = np.flatnonzero(~leads) if not leads.all() else np.arange(len(leads))
@@ -145,19 +181,21 @@ def _compare(comparer: Comparer):
     return run
 
 
-def _meet(rows: DataFrame, payload: DataFrame, comparer: Comparer) -> DataFrame:
+def _meet(rows: DataFrame, payload: DataFrame, comparer: Comparer, likely: Likely | None = None) -> DataFrame:
     """Links found in each meeting: its leading rows against the rest, or all against all if all lead."""
     return (
         rows.join(payload, "item").repartition("meeting").sortWithinPartitions("meeting", "item")
-        .mapInArrow(_compare(comparer), "item bigint, root bigint").distinct())
+        .mapInArrow(_compare(comparer, likely), "item bigint, root bigint").distinct())
 
 
-def link_groups(members: DataFrame, payload_of: Callable[[DataFrame], DataFrame], comparer: Comparer) -> DataFrame:
+def link_groups(members: DataFrame, payload_of: Callable[[DataFrame], DataFrame], comparer: Comparer,
+                likely: Likely | None = None) -> DataFrame:
     """Groups of items joined by links between items that share a bucket.
 
     ``members`` has bigint columns ``bucket`` (a hash) and ``item``.
     ``payload_of`` takes the items that share a bucket with others and returns
-    ``item`` with what ``comparer`` needs to compare them. The result has
+    ``item`` with what ``comparer`` needs to compare them. ``likely`` may rule out pairs
+    cheaply beforehand. The result has
     ``item, root`` for every item that is not its group's smallest.
 
     No link is lost: two items of one bucket stay uncompared only when other
@@ -181,7 +219,7 @@ def link_groups(members: DataFrame, payload_of: Callable[[DataFrame], DataFrame]
     leads = pairs.select("meeting", F.col("pivot").alias("item")).distinct()
     roots = components(_meet(
         pairs.select("meeting", "item", F.lit(False).alias("lead")).unionAll(leads.withColumn("lead", F.lit(True)))
-        .withColumn("root", F.col("item")), payload, comparer))
+        .withColumn("root", F.col("item")), payload, comparer, likely))
 
     labelled = inside.join(roots, "item", "left").select("bucket", "size", "item", F.coalesce("root", "item").alias("root"))
     # A bucket of two was compared in full with its pivot.
