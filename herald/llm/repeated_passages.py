@@ -30,8 +30,9 @@ TOKEN = 64
 KEY = 128
 #: Bytes that are taken in at once.
 PIECE = 1 << 20
-#: Tokens with more differing stretches than this are compared by the hashes of single suffixes, spread over all tasks.
-CROWD = 2_000
+#: Tokens with more differing stretches than one task compares in about 100 MB are compared by the hashes of
+#: single suffixes instead, spread over all tasks.
+CROWD = 10_000
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
