@@ -22,10 +22,10 @@ import os
 
 from pyspark.sql import SparkSession
 
-from herald.plans import customers, delivery, exports, ingest, quality, reports, sending, streams, updates
+from herald.plans import backlog, customers, delivery, exports, ingest, quality, reports, sending, streams, updates
 from herald.session import local_session, recommended_conf
 
-MODULES = (reports, customers, quality, sending, delivery, updates, ingest, exports, streams)
+MODULES = (reports, customers, quality, sending, delivery, updates, backlog, ingest, exports, streams)
 
 
 def jobs() -> dict:
@@ -39,7 +39,7 @@ def jobs() -> dict:
 
 
 def _value(name: str, text: str):
-    if name == "as_of":
+    if name in ("as_of", "created_before"):
         return dt.datetime.fromisoformat(text)
     try:
         return json.loads(text)
