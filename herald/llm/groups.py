@@ -118,45 +118,78 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-#: Takes rows of many meetings and, for each, the number of its meeting's leading row; returns which may be linked to that.
-Likely = Callable[[pa.Table, np.ndarray], np.ndarray]
+#: Takes the rows of many meetings and returns a function: (rows, as many other rows) -> which pairs are linked.
+PairComparer = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def _sift(batches: Iterator[pa.RecordBatch], likely: Likely) -> Iterator[pa.RecordBatch]:
-    """Leave out what can't be linked to the only leading row of its meeting, many meetings at a time."""
+def _many_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Whole meetings, about a batch of rows at a time."""
     held: list[pa.RecordBatch] = []
-
-    def sifted(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(rows).combine_chunks()
-        meetings, leads = table["meeting"].to_numpy(), table["lead"].to_numpy()
-        number = np.cumsum(np.append(True, meetings[1:] != meetings[:-1])) - 1
-        count = np.bincount(number, leads)
-        first = np.zeros(len(count), np.int64)
-        first[number[leads]] = np.flatnonzero(leads)
-        single = (count == 1)[number]
-        keep = ~single | likely(table, first[number])
-        # A leading row that is left alone has nothing to do.
-        others = np.bincount(number[keep & ~leads], minlength=len(count)) > 0
-        yield from table.filter(pa.array(keep & (~single | others[number]))).to_batches()
-
     for batch in batches:
-        if len(batch) < 2:
-            held.append(batch)
+        if not len(batch):
             continue
         keys = batch.column("meeting").to_numpy()
         # The last meeting may go on in the next batch.
         cut = int(np.searchsorted(keys, keys[-1]))
-        if cut:
-            yield from sifted([*held, batch.slice(0, cut)])
+        if held and (cut or held[-1].column("meeting")[-1].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
             held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
         held.append(batch.slice(cut))
-    if sum(map(len, held)):
-        yield from sifted(held)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def join_pairs(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Union-find for many pairs at once; ``parent`` names each member's root before and after."""
+    while len(a):
+        one, other = parent[a], parent[b]
+        np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
+        while (parent != (top := parent[parent])).any():
+            parent[:] = top
+        apart = parent[a] != parent[b]
+        a, b = a[apart], b[apart]
+
+
+def _compare_pairs(comparer: PairComparer):
+    """Like ``_compare``, with the pairs of many meetings in one go."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _many_meetings(batches):
+            table = table.combine_chunks()
+            meetings, items, leads = (table[c].to_numpy() for c in ("meeting", "item", "lead"))
+            number = np.cumsum(np.append(True, meetings[1:] != meetings[:-1])) - 1
+            group = np.unique(table["root"].to_numpy(), return_inverse=True)[1]
+            parent = np.arange(len(group))
+            linked, found = comparer(table), [np.zeros((2, 0), np.int64)]
+
+            def meet(a: np.ndarray, b: np.ndarray) -> None:
+                apart = parent[group[a]] != parent[group[b]]
+                a, b = a[apart], b[apart]
+                if len(a):
+                    near = linked(a, b)
+                    found.append(np.stack([items[a[near]], items[b[near]]]))
+                    join_pairs(parent, group[a[near]], group[b[near]])
+
+            count = np.bincount(number, leads)
+            first = np.zeros(len(count), np.int64)
+            first[number[leads]] = np.flatnonzero(leads)
+            meet(*(x[~leads & (count == 1)[number]] for x in (first[number], np.arange(len(items)))))
+            # Elsewhere, rows meet the next one, then the one after that, and so on: what is joined by then is spared.
+            every = (count == np.bincount(number))[number]
+            one, step = np.flatnonzero((count > 1)[number]), 1
+            while len(one := one[one + step < len(items)]) and len(one := one[number[one] == number[one + step]]):
+                chosen = one[every[one] | (leads[one] != leads[one + step])]
+                meet(chosen, chosen + step)
+                step += 1
+            pairs = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["item", "root"])
+    return run
 
 
-def _compare(comparer: Comparer, likely: Likely | None = None):
+def _compare(comparer: Comparer):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _meetings(_sift(batches, likely) if likely else batches):
+        for table in _meetings(batches):
             table = table.combine_chunks()
             items, leads = table["item"].to_numpy(), table["lead"].to_numpy()
             others = np.flatnonzero(~leads) if not leads.all() else np.arange(len(leads))
@@ -181,26 +214,27 @@ def _compare(comparer: Comparer, likely: Likely | None = None):
     return run
 
 
-def _meet(rows: DataFrame, payload: DataFrame, comparer: Comparer, likely: Likely | None = None) -> DataFrame:
+def _meet(rows: DataFrame, payload: DataFrame, compare) -> DataFrame:
     """Links found in each meeting: its leading rows against the rest, or all against all if all lead."""
     return (
         rows.join(payload, "item").repartition("meeting").sortWithinPartitions("meeting", "item")
-        .mapInArrow(_compare(comparer, likely), "item bigint, root bigint").distinct())
+        .mapInArrow(compare, "item bigint, root bigint").distinct())
 
 
-def link_groups(members: DataFrame, payload_of: Callable[[DataFrame], DataFrame], comparer: Comparer,
-                likely: Likely | None = None) -> DataFrame:
+def link_groups(members: DataFrame, payload_of: Callable[[DataFrame], DataFrame], comparer: Comparer | None = None,
+                pairs: PairComparer | None = None) -> DataFrame:
     """Groups of items joined by links between items that share a bucket.
 
     ``members`` has bigint columns ``bucket`` (a hash) and ``item``.
     ``payload_of`` takes the items that share a bucket with others and returns
-    ``item`` with what ``comparer`` needs to compare them. ``likely`` may rule out pairs
-    cheaply beforehand. The result has
+    ``item`` with what is needed to compare them: by ``comparer``, one item with others,
+    or by ``pairs``, which suits many small buckets. The result has
     ``item, root`` for every item that is not its group's smallest.
 
     No link is lost: two items of one bucket stay uncompared only when other
     links have put them into one group already.
     """
+    compare = _compare_pairs(pairs) if pairs else _compare(comparer)
     # A pivot per bucket: bits of the bucket's hash decide which item it is, so
     # that the buckets of one large group have different pivots.
     shared = members.groupBy("bucket").agg(
@@ -214,12 +248,12 @@ def link_groups(members: DataFrame, payload_of: Callable[[DataFrame], DataFrame]
     payload = pin(payload_of(inside.select("item").distinct()), "payload")
 
     # The larger a bucket, the more meetings its items are dealt to.
-    pairs = inside.filter("item != pivot").groupBy("pivot", "item").agg(F.ceil(F.max("size") / SHARE).alias("parts")).withColumn(
+    dealt = inside.filter("item != pivot").groupBy("pivot", "item").agg(F.ceil(F.max("size") / SHARE).alias("parts")).withColumn(
         "meeting", F.xxhash64("pivot", "parts", F.pmod(F.xxhash64("item"), F.col("parts"))))
-    leads = pairs.select("meeting", F.col("pivot").alias("item")).distinct()
+    leads = dealt.select("meeting", F.col("pivot").alias("item")).distinct()
     roots = components(_meet(
-        pairs.select("meeting", "item", F.lit(False).alias("lead")).unionAll(leads.withColumn("lead", F.lit(True)))
-        .withColumn("root", F.col("item")), payload, comparer, likely))
+        dealt.select("meeting", "item", F.lit(False).alias("lead")).unionAll(leads.withColumn("lead", F.lit(True)))
+        .withColumn("root", F.col("item")), payload, compare))
 
     labelled = inside.join(roots, "item", "left").select("bucket", "size", "item", F.coalesce("root", "item").alias("root"))
     # A bucket of two was compared in full with its pivot.
@@ -231,5 +265,5 @@ def link_groups(members: DataFrame, payload_of: Callable[[DataFrame], DataFrame]
     met = apart.withColumn("mine", block).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         F.xxhash64("bucket", F.least("mine", "other"), F.greatest("mine", "other")).alias("meeting"),
         "item", "root", (F.col("mine") <= F.col("other")).alias("lead"))
-    more = pin(_meet(met, payload, comparer), "linked")
+    more = pin(_meet(met, payload, compare), "linked")
     return components(roots.unionAll(more))
