@@ -31,16 +31,12 @@ def is_unicode(text: Column) -> Column:
 def sms_parts(text: Column) -> Column:
     """The number of SMS parts that a text takes, each filled without splitting a character."""
     other = is_unicode(text)
-    wide = F.when(other, F.regexp_replace(text, "[\\x{0}-\\x{FFFF}]", "")).otherwise(F.regexp_replace(text, f"[^{EXTENDED}]", ""))
-    units, wide = F.length(text) + F.length(wide), F.length(wide)
-    single, part = (F.when(other, u).otherwise(b) for u, b in zip(UNICODE_UNITS, BASIC_UNITS))
-    # Only a character of two units can leave a unit of a part unused, so only texts with some are filled one by one.
-    sizes = F.transform(F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0)), lambda c: F.when(
-        F.when(other, c.rlike("[^\\x{0}-\\x{FFFF}]")).otherwise(c.rlike(f"[{EXTENDED}]")), 2).otherwise(1))
-    filled = F.aggregate(sizes, F.struct(F.lit(1).alias("parts"), F.lit(0).alias("used")), lambda s, size: F.when(
-        s["used"] + size > part, F.struct((s["parts"] + 1).alias("parts"), size.alias("used"))).otherwise(
-        F.struct(s["parts"].alias("parts"), (s["used"] + size).alias("used"))))["parts"]
-    return F.when(units <= single, 1).when(wide == 0, F.ceil(units / part).cast("int")).otherwise(filled)
+    # One character for each unit: those of two units become a mark and a space, and no part may end with a mark.
+    plain = F.replace(text, F.lit("\x01"), F.lit(" "))
+    units = F.when(other, F.regexp_replace(plain, "[^\\x{0}-\\x{FFFF}]", "\x01 ")).otherwise(F.regexp_replace(plain, f"[{EXTENDED}]", "\x01 "))
+    single = F.when(other, UNICODE_UNITS[0]).otherwise(BASIC_UNITS[0])
+    filled = lambda size: F.regexp_count(units, F.lit(f"(?s).{{0,{size - 1}}}[^\\x01]"))
+    return F.when(F.length(units) <= single, 1).when(other, filled(UNICODE_UNITS[1])).otherwise(filled(BASIC_UNITS[1]))
 
 
 def sms_cost_forecast(messages: DataFrame, customers: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def parts(text):
 
 def test_sms_parts(spark):
     r = random.Random(2)
-    texts = ["", "€" * 80, "€" * 81, "a" * 160, "a" * 161, "a" * 306, "a" * 307, "ж" * 70, "ж" * 71, "🌞" * 35, "🌞" * 36, "a" + "🌞" * 70, "`", "\t"]
+    texts = ["", "€" * 80, "€" * 81, "a" * 160, "a" * 161, "a" * 306, "a" * 307, "ж" * 70, "ж" * 71, "🌞" * 35, "🌞" * 36, "a" + "🌞" * 70, "`", "\t", "\x01" * 71, "\x01" + "🌞" * 70]
     texts += [c for c in BASIC | EXTENDED]
     texts += ["".join(r.choice(letters) for _ in range(r.randint(100, 700))) for letters in ("ab€{", "ab", "aж🌞", "Ω^\\]-\f") for _ in range(20)]
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
@@ -45,6 +45,12 @@ def test_sms_parts(spark):
     assert {r[0]: (r[1], r[2]) for r in found} == {t: parts(t) for t in texts}
 
 
+def test_sms_parts_take_no_step_per_character(spark, capsys):
+    """Spark interprets functions over array elements, which would take most of the time of long texts."""
+    spark.range(1).select(planning.sms_parts(F.col("id").cast("string"))).explain(True)
+    assert "lambda" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("most", [1, 2])
 def test_send_days(spark, most):
     source, today = data_dir("odd"), dt.date(2024, 2, 1)
