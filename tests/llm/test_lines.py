@@ -86,8 +86,42 @@ def test_lines_with_changed_words_stay_likely(size, edits):
     for keys, rows in lines.likely_members(np.zeros(len(every), np.uint64), whole, 200):
         for key, row in zip(keys.tolist(), rows.tolist()):
             found.setdefault(row, set()).add(key)
-    together = np.mean([bool(found.get(k, set()) & found.get(k + 1, set())) for k in range(0, len(every), 2)])
-    assert together > (0.5 if edits > 1 else 0.9)
+    assert all(found.get(k, set()) & found.get(k + 1, set()) for k in range(0, len(every), 2))
+
+
+def test_similar_lines_share_a_rare_word():
+    """Whatever the words are, also where lines repeat them."""
+    r = random.Random(5)
+    weights = np.array([r.randrange(1, 101) for _ in range(1 << 16)], np.uint8)
+    pairs = []
+    for k in range(3000):
+        a = [r.randrange(12 if k % 2 else 1 << 16) for _ in range(r.randint(5, 60))]
+        b = changed(a, len(a) // 5, r)
+        if edits_between(a, b) <= max(len(a), len(b)) // 5:
+            pairs.append((a, b))
+    every = [np.array(x, np.uint16) for pair in pairs for x in pair]
+    found = [set() for _ in every]
+    for word, line in zip(*(x.tolist() for x in lines.rare_words(np.concatenate(every), np.array([len(x) for x in every]), weights, 80))):
+        found[line].add(word)
+    assert len(pairs) > 2000 and all(found[k] & found[k + 1] for k in range(0, len(every), 2))
+    assert all(len(words) == len(line) // 5 + 1 for words, line in zip(found, every))
+
+
+def test_pairs_under_a_crowded_key_are_all_found():
+    """One key for all lines, each with a partner that has a fifth of its words changed."""
+    r = random.Random(6)
+    texts = []
+    for size in [r.randint(5, 90) for _ in range(1000)]:
+        line = [r.randrange(1 << 16) for _ in range(size)]
+        texts += [line, [r.randrange(1 << 16) if k % 5 == 4 else w for k, w in enumerate(line)]]
+    members = pa.RecordBatch.from_pydict({
+        "bucket": np.full(len(texts), 7), "item": np.arange(len(texts)), "codes": pa.array([np.array(t, np.uint16).tobytes() for t in texts], pa.binary())})
+    split = pa.Table.from_batches(lines._split(np.ones(1 << 16, np.uint8), 80)(iter([members]))).sort_by([("bucket", "ascending"), ("item", "ascending")])
+    met = pa.Table.from_batches(lines._sift(200)(iter(split.to_batches(max_chunksize=1000))))
+    found = [set() for _ in texts]
+    for key, item in zip(met["bucket"].to_pylist(), met["item"].to_pylist()):
+        found[item].add(key)
+    assert all(found[k] & found[k + 1] for k in range(0, len(texts), 2))
 
 
 @pytest.mark.parametrize("crowd", [200, 3])
