@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from herald.llm import lines
+from herald.llm import groups, lines
 from herald.llm.groups import Forest
 
 
@@ -141,3 +141,33 @@ def test_groups_match_all_pairs(spark, monkeypatch, crowd):
     rows = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
     kept = {x["doc_id"] for x in lines.dedup_lines(rows).collect() if x["text"]}
     assert kept == {k for k in range(len(texts)) if forest.root(k) == k} and len(kept) < 110
+
+
+def test_lines_that_share_frequent_words_rarely_share_a_key():
+    r = np.random.default_rng(9)
+    weights = np.full(1 << 16, 50, np.uint8)
+    weights[:20] = 1
+    every = np.where(r.random((3000, 24)) < 0.5, r.integers(0, 20, (3000, 24)), r.integers(20, 1 << 16, (3000, 24))).astype(np.uint16)
+    keys, _ = lines.block_keys(every.reshape(-1), np.arange(3000) * 24, np.full(3000, 24), weights)
+    assert len(keys) - len(np.unique(keys)) < 30
+
+
+def test_groups_that_meet_in_many_buckets(spark, monkeypatch):
+    """Numbers are linked if they differ by one. Small limits make every way of comparing buckets take place."""
+    for name, value in (("BLOCK", 6), ("FULL", 8), ("FEW", 4), ("PAIRS", 5)):
+        monkeypatch.setattr(groups, name, value)
+    r = random.Random(3)
+    buckets = [r.sample(range(60), r.randint(2, 30)) for _ in range(25)] + [[*range(k, k + 12), *range(40, 50)] for k in range(6)]
+    forest = Forest()
+    for bucket in buckets:
+        for x in bucket:
+            if x + 1 in bucket:
+                forest.join(x, x + 1)
+    members = spark.createDataFrame([(k * 7919, x) for k, bucket in enumerate(buckets) for x in bucket], "bucket bigint, item bigint")
+
+    def prepare(table):
+        items = table["item"].to_numpy()
+        return lambda a, b: np.abs(items[a] - items[b]) == 1
+
+    found = groups.link_groups(members, lambda items: items, pairs=prepare).collect()
+    assert {x["item"]: x["root"] for x in found} == {x: forest.root(x) for x in range(60) if forest.root(x) != x}
